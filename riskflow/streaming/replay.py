@@ -69,17 +69,19 @@ def drive(replay: Replay, stages: list) -> None:
 
     ``stages`` is a list of ``(table names, writers)``: for each slice, each
     stage appends its tables' rows and then runs its writers (unstarted
-    ``DataStreamWriter`` factories) with an ``availableNow`` trigger, one
-    after another.  Every run resumes from its checkpoint, so a replay also
-    exercises stop and restart on every slice, and a later stage (a rule)
-    sees what an earlier one (a profile table) has written.
+    ``DataStreamWriter`` factories) with an ``availableNow`` trigger,
+    concurrently, until all have drained the feed.  Every run resumes from
+    its checkpoint, so a replay also exercises stop and restart on every
+    slice, and a later stage (a rule) sees what an earlier one (a profile
+    table) has written.
     """
     while replay.fed < replay.slices:
         for names, writers in stages:
             replay.append(names)
-            for make in writers:
-                query = make().trigger(availableNow=True).start()
+            queries = [make().trigger(availableNow=True).start() for make in writers]
+            for query in queries:
                 query.awaitTermination()
+            for query in queries:
                 if query.exception() is not None:
                     raise query.exception()
         replay.fed += 1
