@@ -54,11 +54,22 @@ def cents(amount) -> F.Column:
     return F.coalesce(amount.cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
 
 
+def _span():
+    """2**63, the number of distinct offsets, as an exact decimal."""
+    return F.lit(2**62).cast("decimal(38,0)") * F.lit(2).cast("decimal(38,0)")
+
+
+def _row_key(ts, offset):
+    """(timestamp, offset) packed into one exact decimal that orders like the pair."""
+    return ts.cast("decimal(38,0)") * _span() + offset.cast("decimal(38,0)")
+
+
 def sliding_windows(
     tx: DataFrame,
     size_ms: int,
     windows: str = "all",
     bucket_ms: int = SCAN_BUCKET_MS,
+    last_account: bool = True,
 ) -> DataFrame:
     """Every sliding window of each user's transactions with count, balance and last row.
 
@@ -69,6 +80,11 @@ def sliding_windows(
     into the time-ordered rows and read the running count, sum and last row
     there.  The scan is bucketed by time, so a busy user never lands in a
     single task.
+
+    With ``last_account=False`` the last row is carried as a packed numeric
+    (timestamp, offset) key only, so every aggregate stays hash-based; the
+    ``last_account_id`` column is then absent and callers attach it to the
+    few windows they keep (see ``attach_last_account``).
     """
     base = tx.select(
         F.col("user_id"),
@@ -102,11 +118,13 @@ def sliding_windows(
         F.lit(1).cast("bigint").alias("w"),
         "cents",
         F.struct(F.col("ts").alias("ts"), F.col("offset").alias("offset"), F.col("account_id").alias("account_id")).alias("row"),
+        _row_key(F.col("ts"), F.col("offset")).alias("row_key"),
     )
     merged = data.unionByName(probes, allowMissingColumns=True)
+    last = ("last", "last", F.col("row")) if last_account else ("last_key", "max", F.col("row_key"))
     scanned = prefix_scan(
         merged, ["user_id"], time_bucket(F.col("x"), bucket_ms), ["x", "kind", "offset"],
-        [("n", "sum", F.col("w")), ("amt", "sum", F.col("cents")), ("last", "last", F.col("row"))],
+        [("n", "sum", F.col("w")), ("amt", "sum", F.col("cents")), last],
     ).filter(F.col("kind") == 1)
     hi = F.col("role") == 1
     lo = F.col("role") == 0
@@ -115,17 +133,39 @@ def sliding_windows(
         F.max(F.when(lo, F.col("n"))).alias("n_lo"),
         F.max(F.when(hi, F.col("amt"))).alias("amt_hi"),
         F.max(F.when(lo, F.col("amt"))).alias("amt_lo"),
-        F.max(F.when(hi, F.col("last"))).alias("last"),
+        F.max(F.when(hi, F.col(last[0]))).alias("last"),
     )
     count = F.col("n_hi") - F.coalesce(F.col("n_lo"), F.lit(0))
     total = F.col("amt_hi") - F.coalesce(F.col("amt_lo"), F.lit(0))
+    if last_account:
+        last_cols = [F.col("last.account_id").alias("last_account_id"), F.col("last.ts").alias("last_timestamp"),
+                     F.col("last.offset").alias("last_offset")]
+    else:
+        last_cols = [F.floor(F.col("last") / _span()).cast("bigint").alias("last_timestamp"),
+                     F.pmod(F.col("last"), _span()).cast("bigint").alias("last_offset")]
     return out.select(
         "user_id",
         "window_start",
         (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
         count.cast("bigint").alias("transactions"),
         (-total).cast("decimal(18,2)").alias("balance"),
-        F.col("last.account_id").alias("last_account_id"),
-        F.col("last.ts").alias("last_timestamp"),
-        F.col("last.offset").alias("last_offset"),
+        *last_cols,
     ).filter(F.col("transactions") > 0)
+
+
+def attach_last_account(wins: DataFrame, tx: DataFrame) -> DataFrame:
+    """Add ``last_account_id`` to windows carrying ``last_timestamp`` and ``last_offset``.
+
+    An equi-join on (user, timestamp, offset); copies of a record share all
+    three, so one row per window is kept.  Meant for the few windows a rule
+    keeps: adaptive execution then broadcasts them and the transactions are
+    read without a shuffle.
+    """
+    rows = tx.select(
+        "user_id",
+        F.col("timestamp").alias("last_timestamp"),
+        F.col("offset").alias("last_offset"),
+        F.col("account_id").alias("last_account_id"),
+    )
+    joined = wins.join(rows, ["user_id", "last_timestamp", "last_offset"], "inner")
+    return joined.dropDuplicates(["user_id", "window_start"])

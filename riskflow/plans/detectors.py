@@ -18,7 +18,7 @@ from riskflow.functions.predicates import filter_amount, filter_event_type, stri
 from riskflow.operators.joins import untrusted_devices
 from riskflow.operators.sequences import asof_auth_state, consecutive_logins
 from riskflow.operators.travel import travel_legs
-from riskflow.operators.windows import sliding_windows, tumbling_count
+from riskflow.operators.windows import attach_last_account, sliding_windows, tumbling_count
 
 
 def detect_high_amount(tx: DataFrame, limit: float = S.HIGH_AMOUNT_LIMIT) -> DataFrame:
@@ -117,8 +117,13 @@ def detect_account_takeover(tx: DataFrame, auth: DataFrame, min_amount: float =
     return takeover_alerts(hits)
 
 
+def draining_windows(wins: DataFrame, min_count: int, max_balance: float) -> DataFrame:
+    """Windows with at least ``min_count`` rows and a balance below ``max_balance``."""
+    return wins.filter((F.col("transactions") >= F.lit(min_count)) & (F.col("balance") < F.lit(max_balance)))
+
+
 def emptying_alerts(wins: DataFrame, min_count: int, max_balance: float, keep_window: bool) -> DataFrame:
-    hits = wins.filter((F.col("transactions") >= F.lit(min_count)) & (F.col("balance") < F.lit(max_balance)))
+    hits = draining_windows(wins, min_count, max_balance)
     desc = F.format_string(
         "Account drained: account=%s | user=%s | balance=R$%s in %d transactions",
         F.col("last_account_id"), F.col("user_id"), F.col("balance").cast("string"), F.col("transactions"),
@@ -141,9 +146,11 @@ def detect_emptying_account(
     """HIGH alert per sliding window with >= ``min_count`` rows and balance < ``max_balance``.
 
     The balance is minus the exact cent sum; the account reported is the
-    window's last transaction's.
+    window's last transaction's.  Windows are computed with numeric
+    aggregates only, and the account is looked up for the draining windows.
     """
-    return emptying_alerts(sliding_windows(tx, size_ms, windows), min_count, max_balance, keep_window)
+    wins = draining_windows(sliding_windows(tx, size_ms, windows, last_account=False), min_count, max_balance)
+    return emptying_alerts(attach_last_account(wins, tx), min_count, max_balance, keep_window)
 
 
 def faraway_alerts(legs: DataFrame, max_kmh: float, legacy: bool) -> DataFrame:
