@@ -4,10 +4,14 @@ Each replay runs the queries slice by slice with a restart from the
 checkpoint after every slice, so these also cover stop-and-resume.
 """
 
+import json
 from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+
+from riskflow.functions.alerts import stable_id
 
 from riskflow.plans import jobs
 from riskflow.streaming import jobs as streams
@@ -121,3 +125,32 @@ def test_emptying_windows_without_late_rows_are_exact(spark, folder):
         touched = any(u == user and start <= t <= start + 600000 for u, t in late_users_times)
         if not touched:
             assert got.get(key) == want.get(key), key
+
+
+def test_unknown_device_judged_against_a_current_or_later_profile(spark, folder):
+    auth = _pdf(spark, folder, "auth_events")
+    log = _pdf(spark, folder, "profile_changelog").sort_values(["partition", "offset"], kind="mergesort")
+    versions = {}
+    for r in log.itertuples(index=False):
+        if r.value is None:
+            trusted = None
+        else:
+            listed = json.loads(r.value).get("trustedDevices")
+            trusted = set(x for x in (listed or []) if x is not None)
+        versions.setdefault(r.key, []).append((r.record_time, trusted))
+    got = Counter(r.alert_id for r in streams.stream_unknown_device(spark, folder).collect())
+    raw = spark.read.parquet(f"{folder}/auth_events.parquet")
+    ids = raw.select("partition", "offset", stable_id(F.lit("UNKNOWN_DEVICE"), "partition", "offset", "event_id").alias("id"))
+    keyed = {(r.partition, r.offset): r.id for r in ids.collect()}
+    for r in auth.itertuples(index=False):
+        if r.device_id is None:
+            continue
+        history = versions.get(r.user_id, [])
+        arrived = [i for i, (t, _) in enumerate(history) if t <= r.record_time]
+        start = arrived[-1] if arrived else None
+        candidates = [history[i][1] for i in range(start, len(history))] if start is not None else \
+            [None] + [v for _, v in history]
+        verdicts = {v is not None and r.device_id not in v for v in candidates}
+        alerted = got.get(keyed[(r.partition, r.offset)], 0) > 0
+        if len(verdicts) == 1:
+            assert alerted == verdicts.pop(), (r.user_id, r.event_id)
