@@ -35,61 +35,77 @@ def _profiles(spark, folder):
     return profiles.current_profiles(tables.profile_changelog(spark, folder))
 
 
+def _alert_table(spark: SparkSession, job: str, alerts: DataFrame) -> DataFrame:
+    """Append a rule's alerts to a new alert table of this run and return that table."""
+    path = run_folder(spark, job)
+    sinks.append_alerts(alerts, path)
+    return spark.read.parquet(path)
+
+
+def _saved(spark: SparkSession, job: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write a job's table under this run's folder and return it as stored."""
+    path = run_folder(spark, job)
+    sinks.write_table(df, path, partition_by=partition_by)
+    stored = spark.read.parquet(path)
+    return stored.select(*df.columns)
+
+
 # Rules -------------------------------------------------------------------
 
 def high_amount_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """HIGH alert for every transaction above 50,000."""
-    return detectors.detect_high_amount(_tx(spark, folder))
+    return _alert_table(spark, "high_amount_alerts", detectors.detect_high_amount(_tx(spark, folder)))
 
 
 def burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """MEDIUM alert per user and 5-minute window holding at least 5 transactions."""
-    return detectors.detect_burst(_tx(spark, folder))
+    return _alert_table(spark, "burst_alerts", detectors.detect_burst(_tx(spark, folder)))
 
 
 def unknown_device_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """MEDIUM alert per auth event from a device outside the current trusted list."""
-    return detectors.detect_unknown_device(_auth(spark, folder), _profiles(spark, folder))
+    return _alert_table(spark, "unknown_device_alerts", detectors.detect_unknown_device(_auth(spark, folder), _profiles(spark, folder)))
 
 
 def password_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """LOW alert per password change."""
-    return detectors.detect_password_change(_auth(spark, folder))
+    return _alert_table(spark, "password_change_alerts", detectors.detect_password_change(_auth(spark, folder)))
 
 
 def account_takeover_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """CRITICAL alert for large transactions after a password change that followed the last login."""
-    return detectors.detect_account_takeover(_tx(spark, folder), _auth(spark, folder))
+    return _alert_table(spark, "account_takeover_alerts", detectors.detect_account_takeover(_tx(spark, folder), _auth(spark, folder)))
 
 
 def emptying_account_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """HIGH alert per sliding 10-minute window with >= 3 transactions and balance below -1,000."""
-    return detectors.detect_emptying_account(_tx(spark, folder))
+    return _alert_table(spark, "emptying_account_alerts", detectors.detect_emptying_account(_tx(spark, folder)))
 
 
 def emptying_account_alerts_trailing(spark: SparkSession, folder: str) -> DataFrame:
     """The emptying rule over trailing windows only (windows ending at a transaction)."""
-    return detectors.detect_emptying_account(_tx(spark, folder), windows="trailing")
+    return _alert_table(spark, "emptying_account_alerts_trailing", detectors.detect_emptying_account(_tx(spark, folder), windows="trailing"))
 
 
 def faraway_login_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """HIGH alert when consecutive logins imply travel above 900 km/h."""
-    return detectors.detect_faraway_login(_auth(spark, folder))
+    return _alert_table(spark, "faraway_login_alerts", detectors.detect_faraway_login(_auth(spark, folder)))
 
 
 def faraway_login_alerts_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """The impossible-travel rule in the original speed unit (km per ms / 3600)."""
-    return detectors.detect_faraway_login(_auth(spark, folder), legacy_speed=True)
+    return _alert_table(spark, "faraway_login_alerts_legacy", detectors.detect_faraway_login(_auth(spark, folder), legacy_speed=True))
 
 
 def all_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """All seven rules over stored history, into one alert table."""
-    return detectors.all_alerts(_tx(spark, folder), _auth(spark, folder), _profiles(spark, folder))
+    return _alert_table(spark, "all_alerts", detectors.all_alerts(_tx(spark, folder), _auth(spark, folder), _profiles(spark, folder)))
 
 
 def user_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user review summary of the alerts all seven rules raise."""
-    return reports.user_alert_summary(all_alerts(spark, folder))
+    alerts = detectors.all_alerts(_tx(spark, folder), _auth(spark, folder), _profiles(spark, folder))
+    return reports.user_alert_summary(alerts)
 
 
 # Operators under the rules -------------------------------------------------
@@ -208,7 +224,7 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records that fail to decode, with the reason."""
-    return decode.reject_malformed(tables.raw_records(spark, folder))
+    return _saved(spark, "reject_malformed", decode.reject_malformed(tables.raw_records(spark, folder)))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,12 +234,12 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_profile_table(spark: SparkSession, folder: str) -> DataFrame:
     """The current profile per user, deletions honoured."""
-    return _profiles(spark, folder)
+    return _saved(spark, "read_profile_table", _profiles(spark, folder))
 
 
 def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every profile version with the arrival times it was current between."""
-    return profiles.profile_versions(tables.profile_changelog(spark, folder))
+    return _saved(spark, "profile_versions", profiles.profile_versions(tables.profile_changelog(spark, folder)))
 
 
 def load_clients(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,22 +254,22 @@ def validate_client_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Client files merged with the changelog; changelog updates and deletions win."""
-    return profiles.upsert_profiles(tables.client_files(spark, folder), tables.profile_changelog(spark, folder))
+    return _saved(spark, "upsert_profiles", profiles.upsert_profiles(tables.client_files(spark, folder), tables.profile_changelog(spark, folder)))
 
 
 def publish_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded client profiles as keyed camelCase JSON for the profile topic."""
-    return sinks.publish_profiles(profiles.load_clients(tables.client_files(spark, folder)))
+    return _saved(spark, "publish_profiles", sinks.publish_profiles(profiles.load_clients(tables.client_files(spark, folder))))
 
 
 def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions and auth events as keyed camelCase JSON, routed to their topics."""
-    return sinks.ingest_events(_tx(spark, folder), _auth(spark, folder))
+    return _saved(spark, "ingest_events", sinks.ingest_events(_tx(spark, folder), _auth(spark, folder)), partition_by="topic")
 
 
 def write_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored alerts as keyed JSON for the alert topic, nulls written explicitly."""
-    return sinks.encode_alerts(tables.alert_log(spark, folder))
+    return _saved(spark, "write_alerts", sinks.encode_alerts(tables.alert_log(spark, folder)))
 
 
 # Dashboard reports ------------------------------------------------------------
@@ -287,7 +303,7 @@ def daily_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dedup_alerts(tables.alert_log(spark, folder))
+    return _saved(spark, "dedup_alerts", reports.dedup_alerts(tables.alert_log(spark, folder)))
 
 
 def dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:

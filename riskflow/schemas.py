@@ -70,3 +70,35 @@ PROFILE_VALUE_SCHEMA = struct_of(PROFILE_FIELDS, wire=True)
 ALERT_COLUMNS = [snake for snake, _, _ in ALERT_FIELDS]
 TRANSACTION_COLUMNS = [snake for snake, _, _ in TRANSACTION_FIELDS]
 AUTH_COLUMNS = [snake for snake, _, _ in AUTH_FIELDS]
+
+PROFILE_CHANGELOG_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+    *[T.StructField(n, t) for n, t in TOPIC_POSITION],
+])
+
+RAW_RECORD_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+    *[T.StructField(n, t) for n, t in TOPIC_POSITION],
+])
+
+CLIENT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("accounts", T.ArrayType(T.StringType())),
+    T.StructField("trusted_devices", T.ArrayType(T.StringType())),
+    T.StructField("home_ip", T.StringType()),
+    T.StructField("home_latitude", T.DoubleType()),
+    T.StructField("home_longitude", T.DoubleType()),
+])
+
+CLIENT_FILE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("generated_at", T.StringType()),
+    T.StructField("total_clients", T.IntegerType()),
+    T.StructField("clients", T.ArrayType(CLIENT_SCHEMA)),
+])
+
+# The JSON document of one exported client file, as written by the exporter.
+CLIENT_DOCUMENT_SCHEMA = T.StructType([f for f in CLIENT_FILE_SCHEMA.fields if f.name != "file_name"])

@@ -52,3 +52,16 @@ def write_records(records: DataFrame, path: str, by_topic: bool = False, mode: s
     if by_topic:
         writer = writer.partitionBy("topic")
     writer.parquet(path)
+
+
+def append_alerts(alerts: DataFrame, path: str) -> None:
+    """Append alert rows to the alert table at ``path`` (Parquet)."""
+    alerts.write.mode("append").parquet(path)
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
+    """Write a derived table (profiles, history, de-duplicated alerts, rejects) as Parquet."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
