@@ -5,10 +5,9 @@ import io
 
 import pytest
 
-from riskflow.plans import jobs
-
-RULES = ["high_amount_alerts", "burst_alerts", "unknown_device_alerts", "password_change_alerts",
-         "account_takeover_alerts", "emptying_account_alerts", "faraway_login_alerts", "all_alerts"]
+from riskflow.operators.windows import sliding_windows
+from riskflow.plans import detectors
+from riskflow.sources import profiles, tables
 
 
 def plan_of(df) -> str:
@@ -18,26 +17,47 @@ def plan_of(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", RULES)
-def test_batch_rules_stay_in_the_jvm(spark, data_root, name):
-    plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+def rules(spark, folder):
+    tx, auth = tables.transactions(spark, folder), tables.auth_events(spark, folder)
+    prof = profiles.current_profiles(tables.profile_changelog(spark, folder))
+    return {
+        "high_amount": detectors.detect_high_amount(tx),
+        "burst": detectors.detect_burst(tx),
+        "unknown_device": detectors.detect_unknown_device(auth, prof),
+        "password_change": detectors.detect_password_change(auth),
+        "account_takeover": detectors.detect_account_takeover(tx, auth),
+        "emptying_account": detectors.detect_emptying_account(tx),
+        "faraway_login": detectors.detect_faraway_login(auth),
+        "all": detectors.all_alerts(tx, auth, prof),
+    }
+
+
+@pytest.fixture(scope="module")
+def plans(spark, data_root):
+    return {name: plan_of(df) for name, df in rules(spark, f"{data_root}/sf0.001").items()}
+
+
+@pytest.mark.parametrize("name", ["high_amount", "burst", "unknown_device", "password_change", "account_takeover",
+                                  "emptying_account", "faraway_login", "all"])
+def test_batch_rules_stay_in_the_jvm(plans, name):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
-        assert bad not in plan
+        assert bad not in plans[name]
+
+
+def test_filters_reach_the_scan(plans):
+    assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount,50000.0)]" in plans["high_amount"]
 
 
-def test_filters_reach_the_scan(spark, data_root):
-    plan = plan_of(jobs.high_amount_alerts(spark, f"{data_root}/sf0.001"))
-    assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount,50000.0)]" in plan
+def test_scans_read_only_needed_columns(plans):
+    assert "ReadSchema: struct<user_id:string,timestamp:bigint>" in plans["burst"]
 
 
-def test_scans_read_only_needed_columns(spark, data_root):
-    plan = plan_of(jobs.burst_alerts(spark, f"{data_root}/sf0.001"))
-    assert "ReadSchema: struct<user_id:string,timestamp:bigint>" in plan
+def test_ordered_scans_never_partition_by_user_alone(plans):
+    exchanges = [line for line in plans["emptying_account"].splitlines() if "hashpartitioning(" in line]
+    assert any("_scan_bucket" in line for line in exchanges), exchanges
 
 
-def test_ordered_scans_never_partition_by_user_alone(spark, data_root):
-    plan = plan_of(jobs.emptying_account_alerts(spark, f"{data_root}/sf0.001"))
-    exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
-    assert exchanges
-    big = [line for line in exchanges if "_scan_bucket" in line]
-    assert big, exchanges
+def test_numeric_sliding_windows_aggregate_by_hash(spark, data_root):
+    tx = tables.transactions(spark, f"{data_root}/sf0.001")
+    plan = plan_of(sliding_windows(tx, 600000, last_account=False))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
