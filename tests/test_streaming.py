@@ -5,6 +5,7 @@ checkpoint after every slice, so these also cover stop-and-resume.
 """
 
 import json
+import os
 from collections import Counter
 
 import pandas as pd
@@ -17,7 +18,7 @@ from riskflow.plans import jobs
 from riskflow.streaming import jobs as streams
 from tests.compare import spark_rows
 
-SCALE = "sf0.001"
+SCALE = os.environ.get("STREAM_TEST_SCALE", "sf0.001")
 
 EXACT = [
     ("stream_high_amount", "high_amount_alerts"),
