@@ -115,24 +115,47 @@ def _emptying(run):
     return make, final
 
 
-def _profile_table(run):
-    """Maintain the current profile records: each batch writes a new snapshot, newest offset per key."""
+PROFILE_COMPACT_EVERY = 8
+
+
+def _profile_table(run, compact_every: int | None = None):
+    """Maintain the current profile records from the changelog stream.
+
+    Each micro-batch writes only its own newest record per key (a delta);
+    every ``compact_every`` batches the deltas are folded into a snapshot.
+    The current table is the snapshot plus later deltas reduced to the
+    highest (partition, offset) per key, so a record never overrides a newer
+    one whatever order they arrive in, and a null value deletes the key.
+    """
     path = run.sink("profile_table")
 
+    def records(spark, before=None):
+        rows = read_batches(spark, path)
+        if rows is None:
+            return None
+        if before is not None:
+            rows = rows.filter(F.col("batch_id") < F.lit(before))
+        snapshot = rows.filter(F.col("kind") == F.lit("snapshot")).agg(F.max("batch_id")).first()[0]
+        if snapshot is not None:
+            rows = rows.filter(F.col("batch_id") >= F.lit(snapshot))
+        return profiles.latest_records(rows.select("key", "value", "partition", "offset", "record_time"))
+
     def upsert(batch: DataFrame, batch_id: int) -> DataFrame:
-        records = batch.select("key", "value", "partition", "offset", "record_time")
-        previous = latest_snapshot(batch.sparkSession, path, before=batch_id)
-        if previous is not None:
-            records = records.unionByName(previous)
-        return profiles.latest_records(records)
+        changed = batch.select("key", "value", "partition", "offset", "record_time")
+        every = compact_every or PROFILE_COMPACT_EVERY
+        if batch_id % every == every - 1:
+            previous = records(batch.sparkSession, before=batch_id)
+            merged = changed if previous is None else changed.unionByName(previous)
+            return profiles.latest_records(merged).withColumn("kind", F.lit("snapshot"))
+        return profiles.latest_records(changed).withColumn("kind", F.lit("delta"))
 
     make = batch_sink(run.stream(tables.PROFILE_CHANGELOG), path, run.checkpoint("profile_table"), transform=upsert)
 
     def current(spark=None, before=None):
-        snap = latest_snapshot(spark or run.spark, path, before)
-        if snap is None:
+        latest = records(spark or run.spark, before)
+        if latest is None:
             return None
-        live = snap.filter(F.col("value").isNotNull())
+        live = latest.filter(F.col("value").isNotNull())
         return live.select(F.col("key").alias("user_id"), *profiles.decode_profile(F.col("value")), "offset", "record_time")
 
     return make, current
