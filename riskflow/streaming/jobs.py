@@ -102,9 +102,9 @@ def _faraway_login(run):
     return make, lambda: run.spark.read.parquet(path)
 
 
-def _emptying(run):
+def _emptying(run, windows: str = "all"):
     path = run.sink("emptying_account")
-    facts = rules.outflow_window_stream(run.stream(tables.TRANSACTIONS))
+    facts = rules.outflow_window_stream(run.stream(tables.TRANSACTIONS), windows=windows)
     make = batch_sink(facts, path, run.checkpoint("emptying_account"))
 
     def final():
@@ -216,6 +216,24 @@ def stream_emptying_account(spark: SparkSession, folder: str) -> DataFrame:
     return final()
 
 
+def stream_emptying_account_trailing(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming emptying rule over trailing windows only (windows ending at a transaction)."""
+    run = StreamRun(spark, "stream_emptying_account_trailing", _feeds(spark, folder, tables.TRANSACTIONS))
+    make, final = _emptying(run, windows="trailing")
+    drive(run.replay, [([tables.TRANSACTIONS], [make])])
+    return final()
+
+
+def stream_window_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5-minute window counts as the stream updates them: one row per updated window and micro-batch."""
+    run = StreamRun(spark, "stream_window_updates", _feeds(spark, folder, tables.TRANSACTIONS))
+    path = run.sink("window_counts")
+    updates = rules.burst_window_updates(run.stream(tables.TRANSACTIONS), S.BURST_WINDOW_MS, 0)
+    make = batch_sink(updates, path, run.checkpoint("window_counts"), mode="update")
+    drive(run.replay, [([tables.TRANSACTIONS], [make])])
+    return read_batches(spark, path).withColumnRenamed("batch_id", "emitted_in_batch")
+
+
 def stream_account_takeover(spark: SparkSession, folder: str) -> DataFrame:
     """Takeover rule on both streams with per-user state that never expires."""
     run = StreamRun(spark, "stream_account_takeover", _feeds(spark, folder, tables.TRANSACTIONS, tables.AUTH_EVENTS))

@@ -155,3 +155,19 @@ def test_unknown_device_judged_against_a_current_or_later_profile(spark, folder)
         alerted = got.get(keyed[(r.partition, r.offset)], 0) > 0
         if len(verdicts) == 1:
             assert alerted == verdicts.pop(), (r.user_id, r.event_id)
+
+
+def test_trailing_stream_and_window_changelog(spark, folder):
+    got, cols = spark_rows(streams.stream_emptying_account_trailing(spark, folder))
+    want, _ = spark_rows(jobs.emptying_account_alerts_trailing(spark, folder), cols)
+    tx = _pdf(spark, folder, "bank_transactions")
+    late = _late_prone(tx, 720000)
+    late_keys = {(tx.loc[i, "user_id"], tx.loc[i, "timestamp"]) for i in late}
+    for row in set(got) ^ set(want):
+        user, start = row[4], row[-2]
+        assert any(u == user and start <= t <= start + 600000 for u, t in late_keys), row
+    updates = streams.stream_window_updates(spark, folder)
+    final = {(r.user_id, r.window_start): r.transactions
+             for r in updates.groupBy("user_id", "window_start").agg(F.max("transactions").alias("transactions")).collect()}
+    counts = {(r.user_id, r.window_start): r.transactions for r in jobs.user_window_counts(spark, folder).collect()}
+    assert set(final) <= set(counts) and all(final[k] <= counts[k] for k in final)
