@@ -43,3 +43,16 @@ def on_map(lat: Column, lon: Column) -> Column:
 def window_start(ts: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned tumbling window ``[k*size, (k+1)*size)`` holding ``ts``."""
     return ts - F.pmod(ts, F.lit(size_ms).cast("bigint"))
+
+
+def filter_before(df: DataFrame, *time_cols: str) -> DataFrame:
+    """Rows whose named times are all present and strictly increasing (``t1 < t2 < ...``)."""
+    return df.filter(strictly_before(*[F.col(c) for c in time_cols]))
+
+
+def filter_windows(windows: DataFrame, min_count: int, max_balance: float | None = None) -> DataFrame:
+    """HAVING on window aggregates: count at least ``min_count`` and, if given, balance below ``max_balance``."""
+    cond = F.col("transactions") >= F.lit(min_count)
+    if max_balance is not None:
+        cond = cond & (F.col("balance") < F.lit(max_balance))
+    return windows.filter(cond)

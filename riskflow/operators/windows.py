@@ -169,3 +169,13 @@ def attach_last_account(wins: DataFrame, tx: DataFrame) -> DataFrame:
     )
     joined = wins.join(rows, ["user_id", "last_timestamp", "last_offset"], "inner")
     return joined.dropDuplicates(["user_id", "window_start"])
+
+
+def sliding_outflow(tx: DataFrame, size_ms: int, windows: str = "all") -> DataFrame:
+    """Per sliding window of each user: negated exact sum (balance), count, last account and time.
+
+    The window aggregate under the account-emptying rule; see ``sliding_windows``.
+    """
+    return sliding_windows(tx, size_ms, windows).select(
+        "user_id", "window_start", "window_end", "transactions", "balance", "last_account_id", "last_timestamp"
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskflow import settings as S
 from riskflow.functions.alerts import alert_columns, build_alerts, money, window_label
-from riskflow.functions.predicates import filter_amount, filter_event_type, strictly_before
+from riskflow.functions.predicates import filter_amount, filter_before, filter_event_type, filter_windows
 from riskflow.operators.joins import untrusted_devices
 from riskflow.operators.sequences import asof_auth_state, consecutive_logins
 from riskflow.operators.travel import travel_legs
@@ -36,7 +36,7 @@ def detect_high_amount(tx: DataFrame, limit: float = S.HIGH_AMOUNT_LIMIT) -> Dat
 
 def burst_windows(tx: DataFrame, size_ms: int = S.BURST_WINDOW_MS, min_count: int = S.BURST_MIN_COUNT) -> DataFrame:
     """(user, tumbling window) pairs with at least ``min_count`` transactions."""
-    return tumbling_count(tx, size_ms).filter(F.col("transactions") >= F.lit(min_count))
+    return filter_windows(tumbling_count(tx, size_ms), min_count)
 
 
 def detect_burst(tx: DataFrame, size_ms: int = S.BURST_WINDOW_MS, min_count: int = S.BURST_MIN_COUNT,
@@ -113,13 +113,12 @@ def detect_account_takeover(tx: DataFrame, auth: DataFrame, min_amount: float =
     """
     large, relevant = takeover_inputs(tx, auth, min_amount)
     state = asof_auth_state(large, relevant)
-    hits = state.filter(strictly_before(F.col("last_login"), F.col("last_password_change"), F.col("timestamp")))
-    return takeover_alerts(hits)
+    return takeover_alerts(filter_before(state, "last_login", "last_password_change", "timestamp"))
 
 
 def draining_windows(wins: DataFrame, min_count: int, max_balance: float) -> DataFrame:
     """Windows with at least ``min_count`` rows and a balance below ``max_balance``."""
-    return wins.filter((F.col("transactions") >= F.lit(min_count)) & (F.col("balance") < F.lit(max_balance)))
+    return filter_windows(wins, min_count, max_balance)
 
 
 def emptying_alerts(wins: DataFrame, min_count: int, max_balance: float, keep_window: bool) -> DataFrame:

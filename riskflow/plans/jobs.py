@@ -139,9 +139,7 @@ def burst_alert_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_outflow_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every sliding 10-minute window per user with count, balance and last account."""
-    return windows.sliding_windows(_tx(spark, folder), S.EMPTYING_WINDOW_MS).select(
-        "user_id", "window_start", "window_end", "transactions", "balance", "last_account_id", "last_timestamp"
-    )
+    return windows.sliding_outflow(_tx(spark, folder), S.EMPTYING_WINDOW_MS)
 
 
 def auth_state_per_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,12 +195,12 @@ def users_without_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_burst_records(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions that arrived after their 5-minute window closed (no grace)."""
-    return lateness.late_tumbling(_tx(spark, folder), S.BURST_WINDOW_MS, 0)
+    return lateness.late_events(_tx(spark, folder), S.BURST_WINDOW_MS, 0, windows="tumbling")
 
 
 def late_emptying_records(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions that arrived after all their 10-minute sliding windows closed (2 min grace)."""
-    return lateness.late_sliding(_tx(spark, folder), S.EMPTYING_WINDOW_MS, S.EMPTYING_GRACE_MS)
+    return lateness.late_events(_tx(spark, folder), S.EMPTYING_WINDOW_MS, S.EMPTYING_GRACE_MS, windows="sliding")
 
 
 # Ingest and export ------------------------------------------------------------

@@ -43,6 +43,11 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.col("user_id").alias("key"), to_wire_json(ALERT_FIELDS).alias("value"))
 
 
+def write_alerts(alerts: DataFrame, path: str) -> None:
+    """Append alerts to the alert topic's folder as keyed JSON records (nulls written explicitly)."""
+    write_records(encode_alerts(alerts), path)
+
+
 def write_records(records: DataFrame, path: str, by_topic: bool = False, mode: str = "append") -> None:
     """Append records to a folder (one sub-folder per topic when ``by_topic``).
 

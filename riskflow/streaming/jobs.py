@@ -242,6 +242,11 @@ def stream_account_takeover(spark: SparkSession, folder: str) -> DataFrame:
     return final()
 
 
+def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:
+    """A stateful streaming query's keyed state, read from its checkpoint with the ``statestore`` source."""
+    return spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)
+
+
 def read_takeover_state(spark: SparkSession, folder: str) -> DataFrame:
     """The per-user takeover state kept in a running takeover query's checkpoint.
 
@@ -252,7 +257,7 @@ def read_takeover_state(spark: SparkSession, folder: str) -> DataFrame:
     run = StreamRun(spark, "read_takeover_state", _feeds(spark, folder, tables.TRANSACTIONS, tables.AUTH_EVENTS))
     make, _ = _account_takeover(run)
     drive(run.replay, [([tables.TRANSACTIONS, tables.AUTH_EVENTS], [make])])
-    state = spark.read.format("statestore").load(run.checkpoint("account_takeover"))
+    state = read_state(spark, run.checkpoint("account_takeover"))
     return state.select(
         F.col("key.user_id").alias("user_id"),
         F.col("value.groupState.last_login").alias("last_login"),
