@@ -93,23 +93,30 @@ def sliding_windows(
         F.col("account_id"),
         cents(F.col("amount")).alias("cents"),
     )
-    if windows == "all":
-        starts_of = F.array(F.col("ts") - F.lit(size_ms), F.col("ts") + F.lit(1))
-    elif windows == "trailing":
-        starts_of = F.array(F.col("ts") - F.lit(size_ms))
-    else:
+    if windows not in ("all", "trailing"):
         raise ValueError("windows must be 'all' or 'trailing'")
-    starts = base.select("user_id", F.explode(starts_of).alias("window_start")).distinct()
-    probes = starts.select(
-        "user_id",
-        "window_start",
-        F.explode(
-            F.array(
-                F.struct((F.col("window_start") - 1).alias("x"), F.lit(0).alias("role")),
-                F.struct((F.col("window_start") + F.lit(size_ms)).alias("x"), F.lit(1).alias("role")),
-            )
-        ).alias("p"),
-    ).select("user_id", "window_start", F.col("p.x").alias("x"), F.col("p.role").alias("role"), F.lit(1).alias("kind"))
+    following = 1 if windows == "all" else 0
+    ts = F.col("ts")
+
+    def point(x, lo, hi):
+        return F.struct(x.alias("x"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+
+    # A probe at x is the lower point of the window starting at x + 1 (``lo``) and the
+    # upper point of the window starting at x - size (``hi``).  Each time t needs three:
+    # t - size - 1 and t for its trailing window, t and t + 1 + size for its following one.
+    points = F.array(
+        point(ts - F.lit(size_ms + 1), 1, 0),
+        point(ts, following, 1),
+        point(ts + F.lit(size_ms + 1), 0, following),
+    )
+    probes = (
+        base.select("user_id", F.explode(points).alias("p"))
+        .select("user_id", "p.*")
+        .filter((F.col("lo") == 1) | (F.col("hi") == 1))
+        .groupBy("user_id", "x")
+        .agg(F.max("lo").alias("lo"), F.max("hi").alias("hi"))
+        .withColumn("kind", F.lit(1))
+    )
     data = base.select(
         "user_id",
         F.col("ts").alias("x"),
@@ -126,6 +133,16 @@ def sliding_windows(
         merged, ["user_id"], time_bucket(F.col("x"), bucket_ms), ["x", "kind", "offset"],
         [("n", "sum", F.col("w")), ("amt", "sum", F.col("cents")), last],
     ).filter(F.col("kind") == 1)
+    roles = F.filter(
+        F.array(
+            F.when(F.col("lo") == 1, F.struct((F.col("x") + 1).alias("window_start"), F.lit(0).alias("role"))),
+            F.when(F.col("hi") == 1, F.struct((F.col("x") - F.lit(size_ms)).alias("window_start"), F.lit(1).alias("role"))),
+        ),
+        lambda e: e.isNotNull(),
+    )
+    scanned = scanned.select("*", F.explode(roles).alias("r")).select(
+        "user_id", "n", "amt", last[0], F.col("r.window_start").alias("window_start"), F.col("r.role").alias("role")
+    )
     hi = F.col("role") == 1
     lo = F.col("role") == 0
     out = scanned.groupBy("user_id", "window_start").agg(
