@@ -166,7 +166,7 @@ def faraway_alerts(legs: DataFrame, max_kmh: float, legacy: bool) -> DataFrame:
 def detect_faraway_login(auth: DataFrame, max_kmh: float = S.FARAWAY_MAX_KMH, legacy_speed: bool = False) -> DataFrame:
     """HIGH alert when two consecutive logins imply a speed above ``max_kmh``.
 
-    ``legacy_speed`` reproduces the original unit (km per elapsed ms / 3600),
+    ``legacy_speed`` uses the legacy unit (km per elapsed ms / 3600),
     which fires only above 1000 times the threshold in true km/h.
     """
     return faraway_alerts(travel_legs(consecutive_logins(auth)), max_kmh, legacy_speed)

@@ -93,7 +93,7 @@ def faraway_login_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def faraway_login_alerts_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    """The impossible-travel rule in the original speed unit (km per ms / 3600)."""
+    """The impossible-travel rule in the legacy speed unit (km per ms / 3600)."""
     return _alert_table(spark, "faraway_login_alerts_legacy", detectors.detect_faraway_login(_auth(spark, folder), legacy_speed=True))
 
 

@@ -85,8 +85,8 @@ def profile_versions(changelog: DataFrame, offset_block: int = OFFSET_BLOCK) ->
 def load_clients(files: DataFrame, fill_coordinates: bool = True) -> DataFrame:
     """One row per client entry of each exported file, with the file's name and time.
 
-    Absent home coordinates become 0.0 (each independently), as the original
-    loader did.  ``entry`` is the position inside the file.
+    Absent home coordinates become 0.0 (each independently), so every loaded
+    profile has a home point.  ``entry`` is the position inside the file.
     """
     flat = files.select("file_name", "generated_at", F.posexplode("clients").alias("entry", "c"))
     lat, lon = F.col("c.home_latitude"), F.col("c.home_longitude")
