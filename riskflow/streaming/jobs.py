@@ -324,19 +324,25 @@ def stream_read_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_reject_malformed(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine undecodable raw records while decoded records flow on."""
+    """Quarantine undecodable raw records while decoded records flow on to their own folders."""
     run = StreamRun(spark, "stream_reject_malformed", _feeds(spark, folder, tables.RAW_RECORDS))
     quarantine = run.sink("quarantine")
+    readers = (("transactions", decode.read_transactions), ("auth_events", decode.read_auth_events),
+               ("alerts", decode.read_alerts))
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, reader in readers:
+                write_batch(reader(batch), run.sink(f"decoded/{name}"), batch_id)
+            write_batch(decode.reject_malformed(batch), quarantine, batch_id)
+        finally:
+            batch.unpersist()
+
+    def make():
+        return run.stream(tables.RAW_RECORDS).writeStream.foreachBatch(split) \
+            .option("checkpointLocation", run.checkpoint("quarantine"))
 
-    def split(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch = batch.persist()
-        for name, reader in (("transactions", decode.read_transactions), ("auth_events", decode.read_auth_events),
-                             ("alerts", decode.read_alerts)):
-            write_batch(reader(batch), run.sink(f"decoded/{name}"), batch_id)
-        rejects = decode.reject_malformed(batch)
-        return rejects
-
-    make = batch_sink(run.stream(tables.RAW_RECORDS), quarantine, run.checkpoint("quarantine"), transform=split)
     drive(run.replay, [([tables.RAW_RECORDS], [make])])
     return read_batches(spark, quarantine).drop("batch_id")
 
