@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -61,3 +62,15 @@ def test_numeric_sliding_windows_aggregate_by_hash(spark, data_root):
     tx = tables.transactions(spark, f"{data_root}/sf0.001")
     plan = plan_of(sliding_windows(tx, 600000, last_account=False))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("name", ["account_takeover", "faraway_login", "emptying_account"])
+def test_big_windows_are_bucketed(plans, name):
+    """Windows over rows partition by (user, bucket); a window by user alone runs over one row per bucket."""
+    specs = [line for line in plans[name].splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
+    assert specs
+    for spec in specs:
+        partition, order = re.findall(r"\[([^\[\]]*)\]", spec)[-2:]
+        if "_scan_bucket" in partition:
+            continue
+        assert order.startswith("_scan_bucket") and "," not in order, spec
