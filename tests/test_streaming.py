@@ -6,6 +6,7 @@ checkpoint after every slice, so these also cover stop-and-resume.
 
 import json
 import os
+import tempfile
 from collections import Counter
 
 import pandas as pd
@@ -171,3 +172,20 @@ def test_trailing_stream_and_window_changelog(spark, folder):
              for r in updates.groupBy("user_id", "window_start").agg(F.max("transactions").alias("transactions")).collect()}
     counts = {(r.user_id, r.window_start): r.transactions for r in jobs.user_window_counts(spark, folder).collect()}
     assert set(final) <= set(counts) and all(final[k] <= counts[k] for k in final)
+
+
+def test_raw_topic_stream_equals_batch_in_one_micro_batch(spark, folder):
+    stored = tables.raw_records(spark, folder)
+    feed = tempfile.mkdtemp(prefix="raw-feed-") + "/raw"
+    stored.write.parquet(feed)
+    raw = spark.readStream.schema(stored.schema).parquet(feed)
+    facts = rules.takeover_facts(decode.read_transactions(raw), decode.read_auth_events(raw))
+    hits = facts.filter("last_login < last_password_change AND last_password_change < timestamp")
+    out = tempfile.mkdtemp(prefix="raw-alerts-")
+    query = (detectors.takeover_alerts(hits).writeStream.format("parquet").option("checkpointLocation", f"{out}/ck")
+             .trigger(availableNow=True).start(f"{out}/alerts"))
+    query.awaitTermination()
+    got, cols = spark_rows(spark.read.parquet(f"{out}/alerts"))
+    batch = detectors.detect_account_takeover(decode.read_transactions(stored), decode.read_auth_events(stored))
+    want, _ = spark_rows(batch, cols)
+    assert got == want
