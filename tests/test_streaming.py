@@ -14,9 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskflow.functions.alerts import stable_id
-
-from riskflow.plans import jobs
+from riskflow.plans import detectors, jobs
+from riskflow.sources import decode, tables
 from riskflow.streaming import jobs as streams
+from riskflow.streaming import rules
 from tests.compare import spark_rows
 
 SCALE = os.environ.get("STREAM_TEST_SCALE", "sf0.001")
