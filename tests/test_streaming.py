@@ -190,3 +190,13 @@ def test_raw_topic_stream_equals_batch_in_one_micro_batch(spark, folder):
     batch = detectors.detect_account_takeover(decode.read_transactions(stored), decode.read_auth_events(stored))
     want, _ = spark_rows(batch, cols)
     assert got == want
+
+
+def test_burst_changelog_ends_at_the_final_alert(spark, folder):
+    updates = streams.stream_burst_updates(spark, folder)
+    latest = updates.groupBy("user_id", "window_start").agg(
+        F.max_by("running_count", "emitted_in_batch").alias("count"), F.min("running_count").alias("first"))
+    final = {(r.user_id, r.window_start): int(r.description.split()[0]) for r in streams.stream_burst(spark, folder).collect()}
+    rows = latest.collect()
+    assert {(r.user_id, r.window_start): r["count"] for r in rows} == final
+    assert all(r["first"] >= 5 for r in rows)
