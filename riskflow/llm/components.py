@@ -9,9 +9,18 @@ from riskflow.session import ensure_work_dir
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder, so that nothing is computed twice or lost with an executor."""
-    ensure_work_dir(frame.sparkSession)
-    return frame.checkpoint()
+    """The rows written to the shared checkpoint folder, so that nothing is computed twice or lost with an executor.
+
+    The shuffle files behind them are of no more use and are removed at once instead of at the end of the session.
+    """
+    spark, setting = frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    ensure_work_dir(spark)
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        return frame.select("*").checkpoint()
+    finally:
+        spark.conf.set(setting, before)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

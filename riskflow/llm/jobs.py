@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskflow.llm import licenses, personal_data, pieces, quality
+from riskflow.llm import licenses, near_dedup, personal_data, pieces, quality, repeats
 from riskflow.sources.tables import table
 
 
@@ -12,6 +13,20 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents")
 
 
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of documents without the 200-byte strings that occur elsewhere, as sizes and a digest."""
+    found = repeats.without_repeats(documents(spark, folder))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near-duplicates of each other, and which one of each group to keep."""
+    return near_dedup.near_duplicates(documents(spark, folder))
+
+
 def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat themselves too much to train on."""
     return quality.repetition_quality(documents(spark, folder))
