@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import licenses, near_dedup, personal_data, pieces, quality, repeats
+from riskflow.llm import fingerprints, licenses, mixing, near_dedup, personal_data, pieces, quality, repeats, secret_ledger
 from riskflow.sources.tables import table
 
 
@@ -45,3 +45,30 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens documents have, with digests of their ids and of the text decoded from them."""
     return pieces.token_digests(documents(spark, folder))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold credentials, as counts, spans and a digest of the spans of the counted kinds."""
+    found = secret_ledger.find_secrets(documents(spark, folder))
+
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*secret_ledger.COUNTED))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secret_ledger.COUNTED]
+    digest = F.sha2(F.array_join(F.transform(base, written), ","), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), F.array_join(F.transform("spans", written), ",").alias("spans"))
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to train on, how often and in which order, so that no source dominates."""
+    docs = documents(spark, folder).select("doc_id", "source", mixing.word_count().alias("n_tokens"))
+    return mixing.mix_sources(docs, F.col("n_tokens")).select("document.doc_id", "source", "n_tokens", "weight", "epoch", "block", "place")
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike fingerprints find each document, an edited version of it and the next document."""
+    found = fingerprints.edited_likeness(documents(spark, folder))
+    names = [fingerprints.written(F.col(c)).alias(name) for c, name in (("bins", "fingerprint"), ("edited_bins", "edited_fingerprint"))]
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *names, "near_edited", "near_next")
