@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import fingerprints, licenses, mixing, near_dedup, personal_data, pieces, quality, repeats, secret_ledger
+from riskflow.llm import fingerprints, licenses, mixing, near_dedup, personal_data, pieces, quality, repeats, secret_ledger, toxicity
 from riskflow.sources.tables import table
 
 
@@ -72,3 +72,11 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = fingerprints.edited_likeness(documents(spark, folder))
     names = [fingerprints.written(F.col(c)).alias(name) for c, name in (("bins", "fingerprint"), ("edited_bins", "edited_fingerprint"))]
     return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *names, "near_edited", "near_next")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document reads. A third of the documents, by a checksum of doc_id, is held out of the fitting."""
+    docs = documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = toxicity.fit(docs, table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
