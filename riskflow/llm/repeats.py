@@ -25,6 +25,9 @@ LENGTH = 200
 ANCHOR = 32
 #: Different surroundings of one anchor that one suffix array may hold; more are compared string by string.
 ARRAY_ROWS = 1 << 14
+#: Positions and lengths share a 64-bit number; lengths take the lower ten bits each. So strings are 500 bytes at most.
+SHIFT, LOW = 10, 1023
+SLICE_ROWS = 256
 
 
 
@@ -70,7 +73,10 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
-    """Runs of strings whose anchor occurs again: id, key, anchor, covered and the positions first, last and at."""
+    """Runs of strings whose anchor occurs again: id, key, anchor, covered and place.
+
+    place packs the position of the run with the number of further strings in it and the distance to its anchor.
+    """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -83,15 +89,21 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
             found = runs(block, powers, length)
             doc = found.pop("doc")
             hashes = [found.pop(k).view(np.int64) for k in ("anchor", "covered")]
-            positions = [p - block.offsets[doc] for p in found.values()]
+            first, last, at = found.values()
+            place = (first - block.offsets[doc] << 2 * SHIFT) + (last - first << SHIFT) + at - first
             ids = [block.rows.column(i).take(pa.array(doc)) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, [*hashes, *positions])], ["id", "key", "anchor", "covered", "first", "last", "at"])
+            yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, [*hashes, place])], ["id", "key", "anchor", "covered", "place"])
 
     again = stored(texts.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor"))
-    found = texts.select("id", "key", "text").mapInArrow(places, "id long, key long, anchor long, covered long, first long, last long, at long")
+    found = texts.select("id", "key", "text").mapInArrow(places, "id long, key long, anchor long, covered long, place long")
     return stored(found.join(again, "anchor"))
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches in pieces of a few rows, so that Python holds few texts at a time."""
+    return (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, batch.num_rows, SLICE_ROWS))
+
+
 def intervals(common: list[int], least: int) -> Iterator[tuple[int, int, int]]:
     """Intervals (length, first, end) of a sorted list whose members share a prefix of that length, by a stack scan.
 
@@ -131,19 +143,22 @@ def maximal_repeats(members: list[tuple[int, bytes, bytes]], length: int) -> Ite
 
 def compare_surroundings(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
     """(covered, before, after): parts of the runs, in bytes before and after their anchor, that repeat elsewhere."""
-    kinds = found.groupBy("anchor", "covered").agg(F.count("*").alias("times"), F.min(F.struct("id", "key", "first", "last", "at")).alias("place"))
-    kinds = stored(kinds)
-    whole = kinds.where("times > 1").select("covered", (F.col("place.at") - F.col("place.first")).alias("before"), (F.col("place.last") + length - F.col("place.at")).alias("after"))
+    kinds = found.groupBy("anchor", "covered").agg(F.count("*").alias("times"), F.min(F.struct("id", "key", "place")).alias("where"))
+    kinds = stored(kinds.select("anchor", "covered", "times", "where.*"))
+    before, more = F.col("place").bitwiseAND(F.lit(LOW)), F.shiftright("place", SHIFT).bitwiseAND(F.lit(LOW))
+    whole = kinds.where("times > 1").select("covered", before.alias("before"), (more + length - before).alias("after"))
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = stored(kinds.join(several, "anchor").select("anchor", "covered", "kinds", "place.*"))
-    slices = F.collect_list(F.struct("anchor", "covered", "kinds", "first", "last", "at")).alias("slices")
+    wanted = stored(kinds.join(several, "anchor").select("anchor", "covered", "kinds", "id", "key", "place"))
+    slices = F.collect_list(F.struct("anchor", "covered", "kinds", "place")).alias("slices")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for text, parts in zip(batch.column(0), batch.column(1)):
                 text = text.as_py()
-                rows += [(p["anchor"], p["covered"], p["kinds"], text[p["first"] : p["at"]], text[p["at"] : p["last"] + length]) for p in parts.as_py()]
+                for p in parts.as_py():
+                    first, more, left = p["place"] >> 2 * SHIFT, p["place"] >> SHIFT & LOW, p["place"] & LOW
+                    rows.append((p["anchor"], p["covered"], p["kinds"], text[first : first + left], text[first + left : first + more + length]))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     names, types = ["anchor", "covered", "kinds", "before", "after"], [pa.int64()] * 3 + [pa.binary()] * 2
@@ -171,13 +186,19 @@ def compare_surroundings(texts: DataFrame, found: DataFrame, length: int) -> Dat
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(id, key, spans): for texts with repeated strings of `length` bytes, the parts that such strings cover."""
+    """(id, key, spans): for texts with repeated strings of `length` bytes, the parts that such strings cover.
+
+    A span packs its start and, in the lower ten bits, its length.
+    """
     texts = keyed(docs)
     found = repeated_runs(texts, length)
     parts = compare_surroundings(texts, found, length).groupBy("covered").agg(F.collect_set(F.struct("before", "after")).alias("parts"))
-    placed = found.join(stored(parts), "covered")
-    spans = F.transform("parts", lambda p: F.struct((F.col("at") - p["before"]).alias("start"), (F.col("at") + p["after"]).alias("end")))
-    return stored(placed.select("id", "key", F.explode(spans).alias("span")).groupBy("id", "key").agg(F.collect_set("span").alias("spans")))
+    # a part inside another adds nothing
+    largest = F.filter("parts", lambda p: ~F.exists("parts", lambda q: (p != q) & (p["before"] <= q["before"]) & (p["after"] <= q["after"])))
+    placed = found.join(stored(parts.select("covered", largest.alias("parts"))), "covered")
+    anchor = F.shiftright("place", 2 * SHIFT) + F.col("place").bitwiseAND(F.lit(LOW))
+    spans = F.transform("parts", lambda p: F.shiftleft(anchor - p["before"], SHIFT) + p["before"] + p["after"])
+    return stored(placed.select("id", "key", F.explode(spans).alias("span")).groupBy("id", "key").agg(F.collect_list("span").alias("spans")))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -189,11 +210,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             removed, kept, sizes = [], [], []
             for text, spans in zip(batch.column(1), batch.column(2).to_pylist()):
                 text, merged = text.as_py(), []
-                for start, end in sorted((s["start"], s["end"]) for s in spans or []):
+                for span in sorted(set(spans or [])):
+                    start = span >> SHIFT
+                    end = start + (span & LOW)
                     if merged and start <= merged[-1][1]:
                         merged[-1][1] = max(end, merged[-1][1])
                     else:
