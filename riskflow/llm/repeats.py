@@ -141,6 +141,23 @@ def maximal_repeats(members: list[tuple[int, bytes, bytes]], length: int) -> Ite
             yield left, right, [covered for _, covered in inside[a:b]]
 
 
+def largest_parts(repeats: Iterator[tuple[int, int, list[int]]]) -> list[tuple[int, int, int]]:
+    """(covered, before, after) of all occurrences, without those inside a longer repeat at the same place."""
+    longest: dict[int, dict[int, int]] = {}
+    for left, right, occurrences in repeats:
+        for covered in occurrences:
+            sides = longest.setdefault(covered, {})
+            sides[right] = max(left, sides.get(right, -1))
+    parts = []
+    for covered, sides in longest.items():
+        most = -1
+        for right, left in sorted(sides.items(), reverse=True):
+            if left > most:
+                most = left
+                parts.append((covered, left, right))
+    return parts
+
+
 def compare_surroundings(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
     """(covered, before, after): parts of the runs, in bytes before and after their anchor, that repeat elsewhere."""
     kinds = found.groupBy("anchor", "covered").agg(F.count("*").alias("times"), F.min(F.struct("id", "key", "place")).alias("where"))
@@ -169,7 +186,7 @@ def compare_surroundings(texts: DataFrame, found: DataFrame, length: int) -> Dat
         rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(4))))
         for _, group in groupby(rows, key=lambda row: row[0]):
             members = {covered: (covered, before[::-1], after) for _, covered, before, after in group}
-            repeats = [(covered, left, right) for left, right, all_of in maximal_repeats([*members.values()], length) for covered in all_of]
+            repeats = largest_parts(maximal_repeats([*members.values()], length))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*repeats)] if repeats else [pa.array([], pa.int64())] * 3, ["covered", "before", "after"])
 
     around = stored(around)
