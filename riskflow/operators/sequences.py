@@ -111,3 +111,20 @@ def last_two_logins(auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFra
         F.col("r.previous_latitude").alias("previous_latitude"),
         F.col("r.previous_longitude").alias("previous_longitude"),
     )
+
+
+def parallel_logins(auth: DataFrame, gap_ms: int = 10_000) -> DataFrame:
+    """Sessions of a user's logins, each at most ``gap_ms`` after the one before, that show at least two devices.
+
+    Logins without a device keep a session going and count in ``logins``; repeated rows count as often as they occur.
+    Sessions are aggregated before and after the shuffle, so a busy user's rows never meet in one task unmerged.
+    """
+    # a session window ends before its gap is over, and times are whole milliseconds
+    session = F.session_window(F.timestamp_millis("timestamp"), f"{gap_ms + 1} milliseconds")
+    sessions = auth.filter(F.col("event_type") == "login").groupBy("user_id", session).agg(
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("logins"),
+        F.size(F.collect_set("device_id")).cast("long").alias("devices"),
+    )
+    return sessions.filter("devices >= 2").drop("session_window")

@@ -101,7 +101,7 @@ def takeover_inputs(tx: DataFrame, auth: DataFrame, min_amount: float) -> tuple[
     """
     large = filter_amount(tx, min_amount, inclusive=True)
     relevant = auth.filter(F.col("event_type").isin(S.LOGIN, S.PASSWORD_CHANGE_EVENT))
-    relevant = relevant.join(large.select("user_id").distinct(), "user_id", "left_semi")
+    relevant = relevant.join(large.select("user_id"), "user_id", "left_semi")
     return large, relevant
 
 

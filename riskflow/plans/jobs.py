@@ -32,7 +32,8 @@ def _auth(spark, folder):
 
 
 def _profiles(spark, folder):
-    return profiles.current_profiles(tables.profile_changelog(spark, folder))
+    """The current profiles as a saved table: a join to it can split a busy user, one to an aggregate can't."""
+    return _saved(spark, "current_profiles", profiles.current_profiles(tables.profile_changelog(spark, folder)))
 
 
 def _alert_table(spark: SparkSession, job: str, alerts: DataFrame) -> DataFrame:
@@ -160,6 +161,11 @@ def consecutive_logins(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def parallel_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of logins at most ten seconds apart that show several devices of one user."""
+    return sequences.parallel_logins(_auth(spark, folder))
+
+
 def travel_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Distance, elapsed time and speed between consecutive logins."""
     return travel.travel_legs(sequences.consecutive_logins(_auth(spark, folder))).select(
@@ -220,9 +226,9 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return decode.read_alerts(tables.raw_records(spark, folder))
 
 
-def reject_malformed(spark: SparkSession, folder: str) -> DataFrame:
+def reject_malformed(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Raw records that fail to decode, with the reason."""
-    return _saved(spark, "reject_malformed", decode.reject_malformed(tables.raw_records(spark, folder)))
+    return _saved(spark, "reject_malformed", decode.reject_malformed(tables.raw_records(spark, folder), strict))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
