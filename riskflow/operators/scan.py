@@ -5,7 +5,7 @@ task; a user holding a third of all rows would stall the job.  ``prefix_scan``
 splits each key into buckets that are monotone in the scan order (a time
 bucket, or an offset block), and runs in two levels:
 
-1. per (key, bucket) totals, a partial aggregation that stays small;
+1. per (key, bucket) totals, one row for each bucket that holds rows;
 2. an exclusive running aggregate over those totals per key, a window over
    one row per bucket;
 
