@@ -8,12 +8,12 @@ follow the records: a transaction at ``t`` defines the trailing window
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.predicates import window_start
-from riskflow.operators.scan import prefix_scan, time_bucket
-from riskflow.settings import OFFSET_BLOCK, SCAN_BUCKET_MS
+from riskflow.operators.scan import prefix_scan
+from riskflow.settings import OFFSET_BLOCK
 
 
 def tumbling_count(tx: DataFrame, size_ms: int, key: str = "user_id", time_col: str = "timestamp") -> DataFrame:
@@ -54,138 +54,75 @@ def cents(amount) -> F.Column:
     return F.coalesce(amount.cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
 
 
-def _span():
-    """2**63, the number of distinct offsets, as an exact decimal."""
-    return F.lit(2**62).cast("decimal(38,0)") * F.lit(2).cast("decimal(38,0)")
-
-
-def _row_key(ts, offset):
-    """(timestamp, offset) packed into one exact decimal that orders like the pair."""
-    return ts.cast("decimal(38,0)") * _span() + offset.cast("decimal(38,0)")
-
-
-def sliding_windows(
-    tx: DataFrame,
-    size_ms: int,
-    windows: str = "all",
-    bucket_ms: int = SCAN_BUCKET_MS,
-    last_account: bool = True,
-) -> DataFrame:
+def sliding_windows(tx: DataFrame, size_ms: int, windows: str = "all", bucket_ms: int | None = None) -> DataFrame:
     """Every sliding window of each user's transactions with count, balance and last row.
 
     ``windows`` is ``all`` (trailing and following windows) or ``trailing``.
-    The balance is minus the exact cent sum.  Instead of a range frame, which
-    costs rows times frame width, each window is answered from running totals
-    at two probe points, ``start - 1`` and ``start + size``: probes are merged
-    into the time-ordered rows and read the running count, sum and last row
-    there.  The scan is bucketed by time, so a busy user never lands in a
-    single task.
-
-    With ``last_account=False`` the last row is carried as a packed numeric
-    (timestamp, offset) key only, so every aggregate stays hash-based; the
-    ``last_account_id`` column is then absent and callers attach it to the
-    few windows they keep (see ``attach_last_account``).
+    The balance is minus the exact cent sum.
+
+    A window belongs to the time bucket of its start, and each row is copied
+    to the buckets whose windows can hold it, so every window is answered
+    inside one (user, bucket) group: a single shuffle, and no task holds more
+    of a busy user than a bucket.  Instead of a range frame, which costs rows
+    times frame width, a window is the difference of two running totals, just
+    before its start and at its end.  ``bucket_ms`` defaults to twice the
+    window size, which copies a row one and a half times on average.
     """
-    base = tx.select(
-        F.col("user_id"),
-        F.col("timestamp").alias("ts"),
-        F.col("offset"),
-        F.col("account_id"),
-        cents(F.col("amount")).alias("cents"),
-    )
     if windows not in ("all", "trailing"):
         raise ValueError("windows must be 'all' or 'trailing'")
-    following = 1 if windows == "all" else 0
-    ts = F.col("ts")
+    width = F.lit(bucket_ms or 2 * size_ms)
+    size, ts, bucket = F.lit(size_ms), F.col("ts"), F.col("bucket")
+    copies = (
+        tx.select("user_id", F.col("timestamp").alias("ts"), "offset", "account_id", cents(F.col("amount")).alias("cents"))
+        .withColumn("bucket", F.explode(F.sequence(F.floor((ts - size) / width), F.floor((ts + 1) / width))))
+        .repartition("user_id", "bucket")
+    )
+
+    def own(start):
+        return F.when(F.floor(start / width) == bucket, start)
 
-    def point(x, lo, hi):
-        return F.struct(x.alias("x"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+    trailing = own(ts - size)
+    following = own(ts + 1) if windows == "all" else F.lit(None).cast("bigint")
+
+    def point(x, opens=None, closes=None, row=False):
+        """Running totals at x are those before the window ``opens`` and at the end of ``closes``."""
+        none = F.lit(None).cast("bigint")
+        return F.struct(x.alias("x"), F.lit(row).alias("is_row"), (none if opens is None else opens).alias("opens"),
+                        (none if closes is None else closes).alias("closes"))
 
-    # A probe at x is the lower point of the window starting at x + 1 (``lo``) and the
-    # upper point of the window starting at x - size (``hi``).  Each time t needs three:
-    # t - size - 1 and t for its trailing window, t and t + 1 + size for its following one.
     points = F.array(
-        point(ts - F.lit(size_ms + 1), 1, 0),
-        point(ts, following, 1),
-        point(ts + F.lit(size_ms + 1), 0, following),
-    )
-    probes = (
-        base.select("user_id", F.explode(points).alias("p"))
-        .select("user_id", "p.*")
-        .filter((F.col("lo") == 1) | (F.col("hi") == 1))
-        .groupBy("user_id", "x")
-        .agg(F.max("lo").alias("lo"), F.max("hi").alias("hi"))
-        .withColumn("kind", F.lit(1))
+        point(ts, opens=following, closes=trailing, row=True),
+        F.when(trailing.isNotNull(), point(ts - size - 1, opens=trailing)),
+        F.when(following.isNotNull(), point(ts + size + 1, closes=following)),
     )
-    data = base.select(
-        "user_id",
-        F.col("ts").alias("x"),
-        F.lit(0).alias("kind"),
-        "offset",
-        F.lit(1).cast("bigint").alias("w"),
-        "cents",
-        F.struct(F.col("ts").alias("ts"), F.col("offset").alias("offset"), F.col("account_id").alias("account_id")).alias("row"),
-        _row_key(F.col("ts"), F.col("offset")).alias("row_key"),
+    last = F.struct("ts", "offset", "account_id")
+    probed = copies.select("user_id", "bucket", "cents", last.alias("row"), F.explode(points).alias("p")).filter("p IS NOT NULL")
+    is_row = F.col("p.is_row")
+    upto = Window.partitionBy("user_id", "bucket").orderBy("x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = probed.select(
+        "user_id", "bucket", F.col("p.x").alias("x"), F.col("p.opens").alias("opens"), F.col("p.closes").alias("closes"),
+        is_row.cast("bigint").alias("n"), F.when(is_row, F.col("cents")).alias("cents"), F.when(is_row, F.col("row")).alias("row"),
+    ).select(
+        "user_id", "bucket", "opens", "closes",
+        F.sum("n").over(upto).alias("n"), F.coalesce(F.sum("cents").over(upto), F.lit(0)).alias("total"), F.max("row").over(upto).alias("last"),
     )
-    merged = data.unionByName(probes, allowMissingColumns=True)
-    last = ("last", "last", F.col("row")) if last_account else ("last_key", "max", F.col("row_key"))
-    scanned = prefix_scan(
-        merged, ["user_id"], time_bucket(F.col("x"), bucket_ms), ["x", "kind", "offset"],
-        [("n", "sum", F.col("w")), ("amt", "sum", F.col("cents")), last],
-    ).filter(F.col("kind") == 1)
-    roles = F.filter(
-        F.array(
-            F.when(F.col("lo") == 1, F.struct((F.col("x") + 1).alias("window_start"), F.lit(0).alias("role"))),
-            F.when(F.col("hi") == 1, F.struct((F.col("x") - F.lit(size_ms)).alias("window_start"), F.lit(1).alias("role"))),
-        ),
-        lambda e: e.isNotNull(),
+    ends = F.array(F.struct(F.col("opens").alias("start"), F.lit(False).alias("end")), F.struct(F.col("closes").alias("start"), F.lit(True).alias("end")))
+    at_end = F.col("w.end")
+    found = (
+        totals.select("user_id", "bucket", "n", "total", "last", F.explode(ends).alias("w"))
+        .filter("w.start IS NOT NULL")
+        .groupBy("user_id", "bucket", F.col("w.start").alias("window_start"))
+        .agg(
+            (F.max(F.when(at_end, F.col("n"))) - F.max(F.when(~at_end, F.col("n")))).alias("transactions"),
+            # equal windows have equal totals, so any of them will do
+            (F.max(F.when(~at_end, F.col("total"))) - F.max(F.when(at_end, F.col("total")))).cast("decimal(18,2)").alias("balance"),
+            F.max(F.when(at_end, F.col("last"))).alias("last"),
+        )
     )
-    scanned = scanned.select("*", F.explode(roles).alias("r")).select(
-        "user_id", "n", "amt", last[0], F.col("r.window_start").alias("window_start"), F.col("r.role").alias("role")
+    return found.filter("transactions > 0").select(
+        "user_id", "window_start", (F.col("window_start") + size).alias("window_end"), "transactions", "balance",
+        F.col("last.account_id").alias("last_account_id"), F.col("last.ts").alias("last_timestamp"),
     )
-    hi = F.col("role") == 1
-    lo = F.col("role") == 0
-    out = scanned.groupBy("user_id", "window_start").agg(
-        F.max(F.when(hi, F.col("n"))).alias("n_hi"),
-        F.max(F.when(lo, F.col("n"))).alias("n_lo"),
-        F.max(F.when(hi, F.col("amt"))).alias("amt_hi"),
-        F.max(F.when(lo, F.col("amt"))).alias("amt_lo"),
-        F.max(F.when(hi, F.col(last[0]))).alias("last"),
-    )
-    count = F.col("n_hi") - F.coalesce(F.col("n_lo"), F.lit(0))
-    total = F.col("amt_hi") - F.coalesce(F.col("amt_lo"), F.lit(0))
-    if last_account:
-        last_cols = [F.col("last.account_id").alias("last_account_id"), F.col("last.ts").alias("last_timestamp"),
-                     F.col("last.offset").alias("last_offset")]
-    else:
-        last_cols = [F.floor(F.col("last") / _span()).cast("bigint").alias("last_timestamp"),
-                     F.pmod(F.col("last"), _span()).cast("bigint").alias("last_offset")]
-    return out.select(
-        "user_id",
-        "window_start",
-        (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
-        count.cast("bigint").alias("transactions"),
-        (-total).cast("decimal(18,2)").alias("balance"),
-        *last_cols,
-    ).filter(F.col("transactions") > 0)
-
-
-def attach_last_account(wins: DataFrame, tx: DataFrame) -> DataFrame:
-    """Add ``last_account_id`` to windows carrying ``last_timestamp`` and ``last_offset``.
-
-    An equi-join on (user, timestamp, offset); copies of a record share all
-    three, so one row per window is kept.  Meant for the few windows a rule
-    keeps: adaptive execution then broadcasts them and the transactions are
-    read without a shuffle.
-    """
-    rows = tx.select(
-        "user_id",
-        F.col("timestamp").alias("last_timestamp"),
-        F.col("offset").alias("last_offset"),
-        F.col("account_id").alias("last_account_id"),
-    )
-    joined = wins.join(rows, ["user_id", "last_timestamp", "last_offset"], "inner")
-    return joined.dropDuplicates(["user_id", "window_start"])
 
 
 def sliding_outflow(tx: DataFrame, size_ms: int, windows: str = "all") -> DataFrame:
@@ -193,6 +130,4 @@ def sliding_outflow(tx: DataFrame, size_ms: int, windows: str = "all") -> DataFr
 
     The window aggregate under the account-emptying rule; see ``sliding_windows``.
     """
-    return sliding_windows(tx, size_ms, windows).select(
-        "user_id", "window_start", "window_end", "transactions", "balance", "last_account_id", "last_timestamp"
-    )
+    return sliding_windows(tx, size_ms, windows)

@@ -6,7 +6,6 @@ import re
 
 import pytest
 
-from riskflow.operators.windows import sliding_windows
 from riskflow.plans import detectors
 from riskflow.sources import profiles, tables
 
@@ -55,13 +54,11 @@ def test_scans_read_only_needed_columns(plans):
 
 def test_ordered_scans_never_partition_by_user_alone(plans):
     exchanges = [line for line in plans["emptying_account"].splitlines() if "hashpartitioning(" in line]
-    assert any("_scan_bucket" in line for line in exchanges), exchanges
+    assert exchanges and all("bucket" in line for line in exchanges), exchanges
 
 
-def test_numeric_sliding_windows_aggregate_by_hash(spark, data_root):
-    tx = tables.transactions(spark, f"{data_root}/sf0.001")
-    plan = plan_of(sliding_windows(tx, 600000, last_account=False))
-    assert "HashAggregate" in plan and "SortAggregate" not in plan
+def test_sliding_windows_shuffle_once(plans):
+    assert len(re.findall(r"^\(\d+\) Exchange", plans["emptying_account"], re.M)) == 1
 
 
 @pytest.mark.parametrize("name", ["account_takeover", "faraway_login", "emptying_account"])
@@ -71,6 +68,6 @@ def test_big_windows_are_bucketed(plans, name):
     assert specs
     for spec in specs:
         partition, order = re.findall(r"\[([^\[\]]*)\]", spec)[-2:]
-        if "_scan_bucket" in partition:
+        if "bucket" in partition:
             continue
         assert order.startswith("_scan_bucket") and "," not in order, spec
