@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow import settings as S
-from riskflow.functions.alerts import alert_columns, build_alerts, window_label
 from riskflow.functions.predicates import strictly_before
 from riskflow.operators.travel import travel_legs
 from riskflow.plans import detectors, reports
 from riskflow.schemas import ALERT_COLUMNS
 from riskflow.session import run_folder
-from riskflow.sources import decode, profiles, sinks, tables
-from riskflow.streaming import rules
+from riskflow.sources import decode, sinks, tables
+from riskflow.streaming import rules, service
+from riskflow.streaming.profile_table import ProfileTable
 from riskflow.streaming.replay import Replay, drive
-from riskflow.streaming.sinks import batch_sink, file_sink, latest_per_key, latest_snapshot, read_batches, write_batch
+from riskflow.streaming.sinks import batch_sink, file_sink, latest_per_key, latest_snapshot, read_batch, read_batches, write_batch
 
 SLICES = 4
 
@@ -63,21 +63,10 @@ def _password_change(run):
     return make, lambda: run.spark.read.parquet(path)
 
 
-def _burst_alerts_of(windows: DataFrame) -> DataFrame:
-    hits = windows.filter(F.col("transactions") >= F.lit(S.BURST_MIN_COUNT))
-    desc = F.format_string(f"%d transactions in {window_label(S.BURST_WINDOW_MS)} window by user %s",
-                           F.col("transactions"), F.col("user_id"))
-    return build_alerts(
-        hits, alert_type=S.TRANSACTION_BURST, severity="MEDIUM", account=F.col("user_id"), description=desc,
-        id_parts=["user_id", "window_start"], timestamp=F.col("last_timestamp"),
-        extra=[F.col("window_start"), F.col("transactions").alias("running_count")],
-    )
-
-
 def _burst(run, grace_ms: int = 0):
     path = run.sink("burst")
     updates = rules.burst_window_updates(run.stream(tables.TRANSACTIONS), S.BURST_WINDOW_MS, grace_ms)
-    make = batch_sink(updates, path, run.checkpoint("burst"), mode="update", transform=lambda b, _: _burst_alerts_of(b))
+    make = batch_sink(updates, path, run.checkpoint("burst"), mode="update", transform=lambda b, _: service.burst_alerts(b))
 
     def final():
         rows = read_batches(run.spark, path)
@@ -115,50 +104,15 @@ def _emptying(run, windows: str = "all"):
     return make, final
 
 
-PROFILE_COMPACT_EVERY = 8
-
+def _profile_table(run):
+    """The current profiles, maintained from the changelog stream."""
+    table = ProfileTable(run.sink("profile_table"))
 
-def _profile_table(run, compact_every: int | None = None):
-    """Maintain the current profile records from the changelog stream.
+    def make():
+        changes = run.stream(tables.PROFILE_CHANGELOG).writeStream
+        return changes.foreachBatch(table.upsert).option("checkpointLocation", run.checkpoint("profile_table"))
 
-    Each micro-batch writes only its own newest record per key (a delta);
-    every ``compact_every`` batches the deltas are folded into a snapshot.
-    The current table is the snapshot plus later deltas reduced to the
-    highest (partition, offset) per key, so a record never overrides a newer
-    one whatever order they arrive in, and a null value deletes the key.
-    """
-    path = run.sink("profile_table")
-
-    def records(spark, before=None):
-        rows = read_batches(spark, path)
-        if rows is None:
-            return None
-        if before is not None:
-            rows = rows.filter(F.col("batch_id") < F.lit(before))
-        snapshot = rows.filter(F.col("kind") == F.lit("snapshot")).agg(F.max("batch_id")).first()[0]
-        if snapshot is not None:
-            rows = rows.filter(F.col("batch_id") >= F.lit(snapshot))
-        return profiles.latest_records(rows.select("key", "value", "partition", "offset", "record_time"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> DataFrame:
-        changed = batch.select("key", "value", "partition", "offset", "record_time")
-        every = compact_every or PROFILE_COMPACT_EVERY
-        if batch_id % every == every - 1:
-            previous = records(batch.sparkSession, before=batch_id)
-            merged = changed if previous is None else changed.unionByName(previous)
-            return profiles.latest_records(merged).withColumn("kind", F.lit("snapshot"))
-        return profiles.latest_records(changed).withColumn("kind", F.lit("delta"))
-
-    make = batch_sink(run.stream(tables.PROFILE_CHANGELOG), path, run.checkpoint("profile_table"), transform=upsert)
-
-    def current(spark=None, before=None):
-        latest = records(spark or run.spark, before)
-        if latest is None:
-            return None
-        live = latest.filter(F.col("value").isNotNull())
-        return live.select(F.col("key").alias("user_id"), *profiles.decode_profile(F.col("value")), "offset", "record_time")
-
-    return make, current
+    return make, table.current
 
 
 def _unknown_device(run, current_profiles):
@@ -278,7 +232,7 @@ def stream_profile_table(spark: SparkSession, folder: str) -> DataFrame:
     run = StreamRun(spark, "stream_profile_table", _feeds(spark, folder, tables.PROFILE_CHANGELOG))
     make, current = _profile_table(run)
     drive(run.replay, [([tables.PROFILE_CHANGELOG], [make])])
-    return current()
+    return current(spark)
 
 
 def stream_unknown_device(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,21 +245,15 @@ def stream_unknown_device(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_all_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """All seven rules, one query and checkpoint each, into one alert sink folder."""
+    """All seven rules as one service into one alert table, stopped and resumed after every slice of the feeds."""
     feeds = _feeds(spark, folder, tables.PROFILE_CHANGELOG, tables.TRANSACTIONS, tables.AUTH_EVENTS)
     run = StreamRun(spark, "stream_all_alerts", feeds)
-    profile_make, current = _profile_table(run)
-    parts = [_high_amount(run), _burst(run), _unknown_device(run, current), _password_change(run),
-             _account_takeover(run), _emptying(run), _faraway_login(run)]
-    drive(run.replay, [
-        ([tables.PROFILE_CHANGELOG], [profile_make]),
-        ([tables.TRANSACTIONS, tables.AUTH_EVENTS], [make for make, _ in parts]),
-    ])
-    out = None
-    for _, final in parts:
-        part = alert_columns(final())
-        out = part if out is None else out.unionByName(part)
-    return out
+    for _ in run.replay.each_slice():
+        service.start_rules(
+            run.stream(tables.TRANSACTIONS), run.stream(tables.AUTH_EVENTS), run.stream(tables.PROFILE_CHANGELOG),
+            run.sink("alerts"), run.checkpoint("rules"), trigger={"availableNow": True},
+        ).wait()
+    return service.current_alerts(spark, run.sink("alerts"))
 
 
 def stream_read_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,9 +358,8 @@ def stream_recent_alerts(spark: SparkSession, folder: str, n: int = 20) -> DataF
 
     def merge(batch: DataFrame, batch_id: int) -> DataFrame:
         rows = batch.select(*ALERT_COLUMNS)
-        previous = latest_snapshot(batch.sparkSession, path, before=batch_id)
-        if previous is not None:
-            rows = rows.unionByName(previous.select(*ALERT_COLUMNS))
+        if batch_id > 0:
+            rows = rows.unionByName(read_batch(batch.sparkSession, path, batch_id - 1).select(*ALERT_COLUMNS))
         return reports.recent_alerts(rows, n)
 
     make = batch_sink(run.stream(tables.ALERT_LOG), path, run.checkpoint("recent"), transform=merge)

@@ -9,6 +9,8 @@ order to folders the file stream source watches.  Every query sees rows in
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +65,13 @@ class Replay:
             rows = self.spark.read.parquet(self._staged(name)).filter(F.col("slice") == self.fed).drop("slice")
             rows.write.mode("append").parquet(self.feed_path(name))
 
+    def each_slice(self) -> Iterator[int]:
+        """Append one slice of all tables after the other, giving its number each time."""
+        while self.fed < self.slices:
+            self.append(self.schemas)
+            yield self.fed
+            self.fed += 1
+
 
 def drive(replay: Replay, stages: list) -> None:
     """Feed every slice, running the queries to completion after each stage.

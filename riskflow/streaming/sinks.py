@@ -55,17 +55,18 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest batch folder (optionally of a batch older than ``before``)."""
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """What one micro-batch wrote; no other folder is looked at."""
+    return spark.read.parquet(f"{path}/{BATCH}={batch_id}")
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the newest batch folder."""
     rows = read_batches(spark, path)
     if rows is None:
         return None
-    if before is not None:
-        rows = rows.filter(F.col(BATCH) < F.lit(before))
     newest = rows.agg(F.max(BATCH)).first()[0]
-    if newest is None:
-        return None
-    return rows.filter(F.col(BATCH) == F.lit(newest)).drop(BATCH)
+    return None if newest is None else read_batch(spark, path, newest)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -11,13 +11,15 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskflow.functions.alerts import stable_id
 from riskflow.plans import detectors, jobs
+from riskflow.schemas import ALERT_COLUMNS
 from riskflow.sources import decode, tables
 from riskflow.streaming import jobs as streams
-from riskflow.streaming import rules
+from riskflow.streaming import rules, service
 from tests.compare import spark_rows
 
 SCALE = os.environ.get("STREAM_TEST_SCALE", "sf0.001")
@@ -73,6 +75,7 @@ def test_takeover_exact_for_users_in_order(spark, folder):
             in_order.add(user)
     got = _by_user(streams.stream_account_takeover(spark, folder).collect())
     want = _by_user(jobs.account_takeover_alerts(spark, folder).collect())
+    assert in_order
     for user in in_order:
         assert got.get(user, Counter()) == want.get(user, Counter()), user
 
@@ -115,6 +118,8 @@ def test_burst_windows_within_allowed_error(spark, folder):
             assert got.get((user, ws)) == (full if full >= 5 else None)
         elif (user, ws) in got:
             assert on_time <= got[(user, ws)] <= full and got[(user, ws)] >= 5
+        else:
+            assert on_time < 5
 
 
 def test_emptying_windows_without_late_rows_are_exact(spark, folder):
@@ -200,3 +205,25 @@ def test_burst_changelog_ends_at_the_final_alert(spark, folder):
     rows = latest.collect()
     assert {(r.user_id, r.window_start): r["count"] for r in rows} == final
     assert all(r["first"] >= 5 for r in rows)
+
+
+def test_all_rules_fill_one_alert_table_like_single_rules(spark, folder):
+    got = Counter(tuple(r) for r in streams.stream_all_alerts(spark, folder).collect())
+    single = ("high_amount", "burst", "password_change", "account_takeover", "emptying_account", "faraway_login", "unknown_device")
+    want = Counter()
+    for rule in single:
+        want.update(tuple(r) for r in getattr(streams, f"stream_{rule}")(spark, folder).select(*ALERT_COLUMNS).collect())
+    # NaN never equals itself, so rows are compared as text
+    assert Counter({str(k): v for k, v in got.items()}) == Counter({str(k): v for k, v in want.items()})
+
+
+def test_a_failing_rule_stops_the_others(spark, folder):
+    feeds = {name: tables.table(spark, folder, name) for name in (tables.TRANSACTIONS, tables.AUTH_EVENTS, tables.PROFILE_CHANGELOG)}
+    run = streams.StreamRun(spark, "failing_rule", feeds, slices=1)
+    next(run.replay.each_slice())
+    broken = run.stream(tables.AUTH_EVENTS).withColumn("event_id", F.raise_error(F.lit("made up for the test")).cast("string"))
+    running = service.start_rules(run.stream(tables.TRANSACTIONS), broken, run.stream(tables.PROFILE_CHANGELOG),
+                                  run.sink("alerts"), run.checkpoint("rules"))
+    with pytest.raises(StreamingQueryException):
+        running.wait()
+    assert len(running.queries) == 8 and not any(query.isActive for query in running.queries)
