@@ -170,12 +170,15 @@ def detect_faraway_login(auth: DataFrame, max_kmh: float = S.FARAWAY_MAX_KMH, le
     return faraway_alerts(travel_legs(consecutive_logins(auth)), max_kmh, legacy_speed)
 
 
-def all_alerts(tx: DataFrame, auth: DataFrame, profiles: DataFrame) -> DataFrame:
-    """UNION ALL of the seven rules with default parameters; one event may raise several alerts."""
+def all_alerts(tx: DataFrame, auth: DataFrame, profiles: DataFrame, device_events: DataFrame | None = None) -> DataFrame:
+    """UNION ALL of the seven rules with default parameters; one event may raise several alerts.
+
+    ``device_events`` are the auth events to judge for unknown devices, by default all.
+    """
     parts = [
         detect_high_amount(tx),
         detect_burst(tx),
-        detect_unknown_device(auth, profiles),
+        detect_unknown_device(auth if device_events is None else device_events, profiles),
         detect_password_change(auth),
         detect_account_takeover(tx, auth),
         alert_columns(detect_emptying_account(tx)),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskflow import settings as S
 from riskflow.functions.alerts import build_alerts, window_label
 from riskflow.operators import joins, lateness, sequences, travel, windows
-from riskflow.plans import detectors, incremental, reports
+from riskflow.plans import detectors, incremental, nightly, reports, thresholds
 from riskflow.session import run_folder
 from riskflow.sources import decode, profiles, sinks, tables
 
@@ -109,6 +109,22 @@ def user_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.user_alert_summary(alerts)
 
 
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts and users of five rules with half, all and twice their limits."""
+    return thresholds.threshold_sweep(_tx(spark, folder), _auth(spark, folder))
+
+
+def nightly_alert_runs(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
+    """One run per day of arrivals, each appending its new alerts to ``alert_table`` (by default a new table)."""
+    tx, auth, changes = _tx(spark, folder), _auth(spark, folder), tables.profile_changelog(spark, folder)
+    path = alert_table or run_folder(spark, "nightly_alert_runs")
+    days = tx.select(nightly.arrival_date().alias("day")).union(auth.select(nightly.arrival_date())).distinct()
+    for (day,) in days.filter("day IS NOT NULL").orderBy("day").toLocalIterator():
+        known = profiles.current_profiles(changes.filter(nightly.arrival_date() <= F.lit(day)))
+        nightly.nightly_run(tx, auth, _saved(spark, "nightly_profiles", known), day, path)
+    return spark.read.parquet(path)
+
+
 # Operators under the rules -------------------------------------------------
 
 def user_window_counts(spark: SparkSession, folder: str) -> DataFrame:
