@@ -2,17 +2,16 @@
 
 A window partitioned by the key alone sends every row of a busy key to one
 task; a user holding a third of all rows would stall the job.  ``prefix_scan``
-splits each key into buckets that are monotone in the scan order (a time
-bucket, or an offset block), and runs in two levels:
+leaves ordinary keys whole and splits only keys with more than ``busy_rows``
+rows, into buckets that are monotone in the scan order (a time bucket, or an
+offset block).  For the split keys alone it computes
 
-1. per (key, bucket) totals, one row for each bucket that holds rows;
-2. an exclusive running aggregate over those totals per key, a window over
-   one row per bucket;
+1. per (key, bucket) totals;
+2. an exclusive running aggregate over those totals per key;
 
-then it injects each bucket's carried-in prefix as a header row in front of
-the bucket and runs the ordinary running window per (key, bucket).  The big
-input is shuffled once, by (key, bucket), and no task holds more than one
-bucket of one key.
+and puts each bucket's carried-in prefix as a header row in front of the
+bucket.  The ordinary running window then runs per (key, bucket).  The big
+input is shuffled once, and no task holds more than one bucket of a busy key.
 """
 
 from __future__ import annotations
@@ -20,6 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.settings import BUSY_ROWS
+
+# Busy keys are known by the slot their hash falls in, so the list of them has at most this many entries.
+KEY_SLOTS = 4096
+
 _BUCKET = "_scan_bucket"
 _HEADER = "_scan_row"
 
@@ -28,6 +32,13 @@ def _in(name: str) -> str:
     return f"_scan_in_{name}"
 
 
+def _busy(df: DataFrame, keys: list[str], busy_rows: int) -> Column:
+    """Whether a row's key shares its slot with a key of more than ``busy_rows`` rows; found when the query runs."""
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > busy_rows)
+    return F.array_contains(counts.agg(F.collect_set(slot)).scalar(), slot)
+
+
 def prefix_scan(
     df: DataFrame,
     keys: list[str],
@@ -36,6 +47,7 @@ def prefix_scan(
     measures: list[tuple[str, str, Column]],
     frame: str = "inclusive",
     position: str | None = None,
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
@@ -47,12 +59,13 @@ def prefix_scan(
     on it are excluded together).  ``bucket`` must not decrease along
     ``order`` within a key, and order values must be non-null.  ``position``
     names an optional column with the row's position inside its bucket, a
-    tie-breaker for rows equal in ``order``.  Sums over an empty frame are 0;
+    tie-breaker for rows equal in ``order``.  ``busy_rows`` only decides how
+    the work is split; results are the same for any value.  Sums over an empty frame are 0;
     other measures are null.
     """
     if frame == "before_value" and len(order) != 1:
         raise ValueError("before_value needs exactly one order column")
-    data = df.withColumn(_BUCKET, bucket).withColumn(_HEADER, F.lit(1))
+    data = df.withColumn(_BUCKET, F.when(_busy(df, keys, busy_rows), bucket)).withColumn(_HEADER, F.lit(1))
     for name, _, expr in measures:
         data = data.withColumn(_in(name), expr)
 
@@ -70,7 +83,7 @@ def prefix_scan(
             totals_aggs.append(F.max_by(c, rank).alias(_in(name)))
         else:
             raise ValueError(f"unknown scan op {op}")
-    totals = data.groupBy(*keys, _BUCKET).agg(*totals_aggs)
+    totals = data.filter(F.col(_BUCKET).isNotNull()).groupBy(*keys, _BUCKET).agg(*totals_aggs)
 
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = []
@@ -100,9 +113,8 @@ def prefix_scan(
         else:
             outs.append(F.last(c, ignorenulls=True).over(w).alias(name))
     if position:
-        # Every bucket has exactly one header row, which sorts first.
-        pos = F.row_number().over(part.orderBy(F.col(_HEADER), *[F.col(o) for o in order])) - 1
-        outs.append(pos.alias(position))
+        upto = part.orderBy(F.col(_HEADER), *[F.col(o) for o in order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        outs.append(F.sum(_HEADER).over(upto).alias(position))
     base = [c for c in df.columns if c not in {m[0] for m in measures}]
     out = rows.select(*base, _HEADER, *outs).filter(F.col(_HEADER) == 1).drop(_HEADER)
     return out

@@ -1,7 +1,7 @@
 """Per-user event sequences: auth state, as-of state, consecutive logins.
 
-All ordered work goes through ``prefix_scan`` with a time bucket, so no
-window is partitioned by the user alone.
+All ordered work goes through ``prefix_scan`` with a time bucket, so a busy
+user's rows are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.operators.scan import prefix_scan, time_bucket
-from riskflow.settings import LOGIN, PASSWORD_CHANGE_EVENT, SCAN_BUCKET_MS
+from riskflow.settings import BUSY_ROWS, LOGIN, PASSWORD_CHANGE_EVENT, SCAN_BUCKET_MS
 
 
 def auth_state(auth: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def auth_state(auth: DataFrame) -> DataFrame:
     )
 
 
-def asof_auth_state(tx: DataFrame, auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def asof_auth_state(tx: DataFrame, auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Each transaction with its user's auth state as of its payload time.
 
     Returns every transaction column plus ``last_login`` and
@@ -56,6 +56,7 @@ def asof_auth_state(tx: DataFrame, auth: DataFrame, bucket_ms: int = SCAN_BUCKET
             ("last_password_change", "max", F.col("_pw")),
             ("auth_seen", "sum", F.when(F.col("_kind") == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")),
         ],
+        busy_rows=busy_rows,
     )
     return scanned.filter(F.col("_kind") == 1).drop("_ts", "_kind", "_login", "_pw")
 
@@ -64,7 +65,7 @@ def logins(auth: DataFrame) -> DataFrame:
     return auth.filter(F.col("event_type") == F.lit(LOGIN))
 
 
-def consecutive_logins(auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def consecutive_logins(auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Pair every login with the same user's previous login by (timestamp, offset).
 
     Copies (equal timestamp and offset) count as separate, adjacent logins.
@@ -80,7 +81,7 @@ def consecutive_logins(auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> Data
     )
     scanned = prefix_scan(
         rows, ["user_id"], time_bucket(F.col("timestamp"), bucket_ms), ["timestamp", "offset"],
-        [("_prev", "last", prev)], frame="exclusive", position="_pos",
+        [("_prev", "last", prev)], frame="exclusive", position="_pos", busy_rows=busy_rows,
     )
     return scanned.select(
         "user_id", "event_id", "timestamp", "partition", "offset", "latitude", "longitude",

@@ -40,8 +40,9 @@ AUTH_TOPIC = "auth.events"
 ALERTS_TOPIC = "fraud.events"
 PROFILES_TOPIC = "clients.profiles"
 
-# Skew control for per-user ordered scans: rows are processed in
-# (key, time bucket) partitions, so one busy user is spread over many tasks.
+# Keys with more rows than this are split in ordered scans; others are small enough for one task.
+BUSY_ROWS = 200_000
+# Busy users are processed in (key, time bucket) partitions, so each is spread over many tasks.
 SCAN_BUCKET_MS = 60 * 1000
 # Same idea for per-topic-partition scans in arrival (offset) order.
 OFFSET_BLOCK = 1 << 20

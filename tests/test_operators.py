@@ -14,6 +14,8 @@ from riskflow.schemas import AUTH_SCHEMA, TRANSACTION_SCHEMA
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
+# every key split, only the hot one, none
+busy_st = st.sampled_from([0, 8, 10**6])
 rows_st = st.lists(
     st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 40), st.integers(-300, 900)),
     min_size=1, max_size=40,
@@ -21,12 +23,13 @@ rows_st = st.lists(
 
 
 @SETTINGS
-@given(rows_st)
-def test_prefix_scan_matches_running_totals(spark, rows):
+@given(rows_st, busy_st)
+def test_prefix_scan_matches_running_totals(spark, rows, busy_rows):
     data = [(k, t, i, v) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, t long, o long, v long")
     out = prefix_scan(df, ["k"], F.floor(F.col("t") / 7), ["t", "o"],
-                      [("s", "sum", F.col("v")), ("m", "max", F.col("v")), ("l", "last", F.col("o"))])
+                      [("s", "sum", F.col("v")), ("m", "max", F.col("v")), ("l", "last", F.col("o"))],
+                      busy_rows=busy_rows)
     got = {r.o: (r.s, r.m, r.l) for r in out.collect()}
     for k, t, o, v in data:
         before = [d for d in data if d[0] == k and (d[1], d[2]) <= (t, o)]
@@ -34,11 +37,12 @@ def test_prefix_scan_matches_running_totals(spark, rows):
 
 
 @SETTINGS
-@given(rows_st)
-def test_prefix_scan_before_value_excludes_ties(spark, rows):
+@given(rows_st, busy_st)
+def test_prefix_scan_before_value_excludes_ties(spark, rows, busy_rows):
     data = [(k, t, i, v) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, t long, o long, v long")
-    out = prefix_scan(df, ["k"], F.floor(F.col("t") / 5), ["t"], [("m", "max", F.col("v"))], frame="before_value")
+    out = prefix_scan(df, ["k"], F.floor(F.col("t") / 5), ["t"], [("m", "max", F.col("v"))], frame="before_value",
+                      busy_rows=busy_rows)
     got = {r.o: r.m for r in out.collect()}
     for k, t, o, v in data:
         earlier = [d[3] for d in data if d[0] == k and d[1] < t]
@@ -81,13 +85,13 @@ auth_st = st.lists(
 
 
 @SETTINGS
-@given(auth_st, tx_st)
-def test_asof_state_matches_brute_force(spark, auths, txs):
+@given(auth_st, tx_st, busy_st)
+def test_asof_state_matches_brute_force(spark, auths, txs, busy_rows):
     auth = [(f"e{i}", u, et, "d", "ip", 0.0, 0.0, ts, [], None, 0, i, None) for i, (u, ts, et) in enumerate(auths)]
     tx = [(f"t{i}", "acc", "hot" if u == "u" else "v", "PIX", 1.0, "d", "ip", None, ts % 220, 0, i, None)
           for i, (u, ts, _) in enumerate(txs)]
     out = asof_auth_state(spark.createDataFrame(tx, TRANSACTION_SCHEMA), spark.createDataFrame(auth, AUTH_SCHEMA),
-                          bucket_ms=37).collect()
+                          bucket_ms=37, busy_rows=busy_rows).collect()
     got = sorted((r.offset, r.last_login, r.last_password_change, r.auth_seen) for r in out)
     want = []
     for t in tx:
@@ -99,10 +103,10 @@ def test_asof_state_matches_brute_force(spark, auths, txs):
 
 
 @SETTINGS
-@given(auth_st)
-def test_consecutive_logins_match_brute_force(spark, auths):
+@given(auth_st, busy_st)
+def test_consecutive_logins_match_brute_force(spark, auths, busy_rows):
     auth = [(f"e{i}", u, "login", "d", "ip", float(i), 0.0, ts, [], None, 0, i, None) for i, (u, ts, _) in enumerate(auths)]
-    out = consecutive_logins(spark.createDataFrame(auth, AUTH_SCHEMA), bucket_ms=23).collect()
+    out = consecutive_logins(spark.createDataFrame(auth, AUTH_SCHEMA), bucket_ms=23, busy_rows=busy_rows).collect()
     got = {r.event_id: r.previous_event_id for r in out}
     want = {}
     for u in {a[1] for a in auth}:
