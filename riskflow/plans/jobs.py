@@ -36,9 +36,9 @@ def _profiles(spark, folder):
     return _saved(spark, "current_profiles", profiles.current_profiles(tables.profile_changelog(spark, folder)))
 
 
-def _alert_table(spark: SparkSession, job: str, alerts: DataFrame) -> DataFrame:
-    """Append a rule's alerts to a new alert table of this run and return that table."""
-    path = run_folder(spark, job)
+def _alert_table(spark: SparkSession, job: str, alerts: DataFrame, alert_table: str | None) -> DataFrame:
+    """Append a rule's alerts to the named alert table, by default a new one, and return that table."""
+    path = alert_table or run_folder(spark, job)
     sinks.append_alerts(alerts, path)
     return spark.read.parquet(path)
 
@@ -53,54 +53,54 @@ def _saved(spark: SparkSession, job: str, df: DataFrame, partition_by: str | Non
 
 # Rules -------------------------------------------------------------------
 
-def high_amount_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def high_amount_alerts(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """HIGH alert for every transaction above 50,000."""
-    return _alert_table(spark, "high_amount_alerts", detectors.detect_high_amount(_tx(spark, folder)))
+    return _alert_table(spark, "high_amount_alerts", detectors.detect_high_amount(_tx(spark, folder)), alert_table)
 
 
-def burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def burst_alerts(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """MEDIUM alert per user and 5-minute window holding at least 5 transactions."""
-    return _alert_table(spark, "burst_alerts", detectors.detect_burst(_tx(spark, folder)))
+    return _alert_table(spark, "burst_alerts", detectors.detect_burst(_tx(spark, folder)), alert_table)
 
 
-def unknown_device_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def unknown_device_alerts(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """MEDIUM alert per auth event from a device outside the current trusted list."""
-    return _alert_table(spark, "unknown_device_alerts", detectors.detect_unknown_device(_auth(spark, folder), _profiles(spark, folder)))
+    return _alert_table(spark, "unknown_device_alerts", detectors.detect_unknown_device(_auth(spark, folder), _profiles(spark, folder)), alert_table)
 
 
-def password_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def password_change_alerts(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """LOW alert per password change."""
-    return _alert_table(spark, "password_change_alerts", detectors.detect_password_change(_auth(spark, folder)))
+    return _alert_table(spark, "password_change_alerts", detectors.detect_password_change(_auth(spark, folder)), alert_table)
 
 
-def account_takeover_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def account_takeover_alerts(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """CRITICAL alert for large transactions after a password change that followed the last login."""
-    return _alert_table(spark, "account_takeover_alerts", detectors.detect_account_takeover(_tx(spark, folder), _auth(spark, folder)))
+    return _alert_table(spark, "account_takeover_alerts", detectors.detect_account_takeover(_tx(spark, folder), _auth(spark, folder)), alert_table)
 
 
-def emptying_account_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def emptying_account_alerts(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """HIGH alert per sliding 10-minute window with >= 3 transactions and balance below -1,000."""
-    return _alert_table(spark, "emptying_account_alerts", detectors.detect_emptying_account(_tx(spark, folder)))
+    return _alert_table(spark, "emptying_account_alerts", detectors.detect_emptying_account(_tx(spark, folder)), alert_table)
 
 
-def emptying_account_alerts_trailing(spark: SparkSession, folder: str) -> DataFrame:
+def emptying_account_alerts_trailing(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """The emptying rule over trailing windows only (windows ending at a transaction)."""
-    return _alert_table(spark, "emptying_account_alerts_trailing", detectors.detect_emptying_account(_tx(spark, folder), windows="trailing"))
+    return _alert_table(spark, "emptying_account_alerts_trailing", detectors.detect_emptying_account(_tx(spark, folder), windows="trailing"), alert_table)
 
 
-def faraway_login_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def faraway_login_alerts(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """HIGH alert when consecutive logins imply travel above 900 km/h."""
-    return _alert_table(spark, "faraway_login_alerts", detectors.detect_faraway_login(_auth(spark, folder)))
+    return _alert_table(spark, "faraway_login_alerts", detectors.detect_faraway_login(_auth(spark, folder)), alert_table)
 
 
-def faraway_login_alerts_legacy(spark: SparkSession, folder: str) -> DataFrame:
+def faraway_login_alerts_legacy(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """The impossible-travel rule in the legacy speed unit (km per ms / 3600)."""
-    return _alert_table(spark, "faraway_login_alerts_legacy", detectors.detect_faraway_login(_auth(spark, folder), legacy_speed=True))
+    return _alert_table(spark, "faraway_login_alerts_legacy", detectors.detect_faraway_login(_auth(spark, folder), legacy_speed=True), alert_table)
 
 
-def all_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def all_alerts(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """All seven rules over stored history, into one alert table."""
-    return _alert_table(spark, "all_alerts", detectors.all_alerts(_tx(spark, folder), _auth(spark, folder), _profiles(spark, folder)))
+    return _alert_table(spark, "all_alerts", detectors.all_alerts(_tx(spark, folder), _auth(spark, folder), _profiles(spark, folder)), alert_table)
 
 
 def user_alert_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,3 +139,12 @@ def test_state_reader_matches_batch_auth_state(spark, folder):
     batch = {r.user_id: (r.last_login, r.last_password_change)
              for r in jobs.auth_state_per_user(spark, folder).collect() if r.login_seen or r.password_change_seen}
     assert state == batch
+
+
+def test_runs_append_to_a_named_alert_table(spark, data_root, tmp_path):
+    folder, path = f"{data_root}/sf0.001", str(tmp_path / "alerts")
+    first = jobs.high_amount_alerts(spark, folder, path).count()
+    both = jobs.password_change_alerts(spark, folder, path)
+    assert first > 0
+    assert both.filter("alert_type = 'HIGH_VALUE_TRANSACTION'").count() == first
+    assert both.filter("alert_type = 'PASSWORD_CHANGE'").count() == jobs.password_change_alerts(spark, folder).count() > 0
