@@ -23,14 +23,18 @@ from riskflow.streaming.profile_table import ProfileTable
 from riskflow.streaming.replay import Replay, drive
 from riskflow.streaming.sinks import batch_sink, file_sink, latest_per_key, latest_snapshot, read_batch, read_batches, write_batch
 
+#: Feeds are replayed in at least this many slices, and in slices of about this many rows at most.
 SLICES = 4
+SLICE_ROWS = 5_000_000
 
 
 class StreamRun:
     """Folders of one streaming run: replayed feeds, checkpoints and sinks."""
 
     def __init__(self, spark: SparkSession, job: str, feeds: dict[str, DataFrame], order_col: str = "record_time",
-                 slices: int = SLICES):
+                 slices: int | None = None):
+        if slices is None:
+            slices = max(SLICES, *(-(-feed.count() // SLICE_ROWS) for feed in feeds.values()))
         self.spark = spark
         self.root = run_folder(spark, job)
         self.replay = Replay(spark, f"{self.root}/replay", feeds, slices, order_col)

@@ -33,9 +33,8 @@ class Replay:
         self.fed = 0
         bounds = self._boundaries(tables, order_col, slices)
         for name, df in tables.items():
-            slice_of = F.lit(0)
-            for b in bounds:
-                slice_of = slice_of + F.when(_order_value(df, order_col) >= F.lit(b), 1).otherwise(0)
+            at = F.coalesce(_order_value(df, order_col), F.lit(-(2**63)))
+            slice_of = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<bigint>"), lambda b: b <= at))
             df.withColumn("slice", slice_of).write.partitionBy("slice").mode("overwrite").parquet(self._staged(name))
             # An empty, schema-only write creates the feed folder the stream source watches.
             df.limit(0).write.mode("append").parquet(self.feed_path(name))
@@ -47,7 +46,7 @@ class Replay:
             t = df.select(_order_value(df, order_col).alias("t"))
             times = t if times is None else times.unionByName(t)
         probs = [i / slices for i in range(1, slices)]
-        return sorted({int(b) for b in times.approxQuantile("t", probs, 0.001)}) if probs else []
+        return sorted({int(b) for b in times.approxQuantile("t", probs, min(0.001, 0.1 / slices))}) if probs else []
 
     def _staged(self, name: str) -> str:
         return f"{self.folder}/staged/{name}"

@@ -103,7 +103,9 @@ def _late_prone(tx, margin):
     return set(ordered.index[(seen - ordered["timestamp"]) > margin])
 
 
-def test_burst_windows_within_allowed_error(spark, folder):
+@pytest.mark.parametrize("slices", [4, 12])
+def test_burst_windows_within_allowed_error(spark, folder, monkeypatch, slices):
+    monkeypatch.setattr(streams, "SLICES", slices)
     tx = _pdf(spark, folder, "bank_transactions")
     size = 300000
     tx["window_start"] = tx["timestamp"] - tx["timestamp"] % size
@@ -122,7 +124,9 @@ def test_burst_windows_within_allowed_error(spark, folder):
             assert on_time < 5
 
 
-def test_emptying_windows_without_late_rows_are_exact(spark, folder):
+@pytest.mark.parametrize("slices", [4, 12])
+def test_emptying_windows_without_late_rows_are_exact(spark, folder, monkeypatch, slices):
+    monkeypatch.setattr(streams, "SLICES", slices)
     tx = _pdf(spark, folder, "bank_transactions")
     late = _late_prone(tx, 720000)
     late_users_times = {(tx.loc[i, "user_id"], tx.loc[i, "timestamp"]) for i in late}
@@ -217,6 +221,16 @@ def test_all_rules_fill_one_alert_table_like_single_rules(spark, folder):
     assert Counter({str(k): v for k, v in got.items()}) == Counter({str(k): v for k, v in want.items()})
 
 
+def test_slices_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(streams, "SLICE_ROWS", 10)
+    feed = spark.range(95).withColumnRenamed("id", "record_time")
+    run = streams.StreamRun(spark, "slices", {"numbers": feed})
+    sizes = []
+    for _ in run.replay.each_slice():
+        sizes.append(spark.read.parquet(run.replay.feed_path("numbers")).count() - sum(sizes))
+    assert len(sizes) == 10 and sum(sizes) == 95 and max(sizes) <= 12
+
+
 def test_a_failing_rule_stops_the_others(spark, folder):
     feeds = {name: tables.table(spark, folder, name) for name in (tables.TRANSACTIONS, tables.AUTH_EVENTS, tables.PROFILE_CHANGELOG)}
     run = streams.StreamRun(spark, "failing_rule", feeds, slices=1)
