@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from riskflow.llm.components import stored
 
 MAX_REPEATS = 1.25
-#: Blocks of each source; a block is the most that one task sorts.
-BLOCKS = 1024
+#: Least number of blocks of each source, and mean rows of a block if one source held all documents. A block is the most
+#: that one task sorts.
+BLOCKS, BLOCK_ROWS = 1024, 100_000
 #: Exponents tried in one pass over the sources, and passes; together they fix the exponent to 1 / 16**6.
 TRIES, PASSES = 16, 6
 
@@ -69,13 +70,14 @@ def mix_sources(
     before the first document that its budget cannot pay in full. Documents without tokens are never used; a null source
     is a source of its own; repeated rows are documents of their own; an empty table gives an empty table.
     """
+    parts = max(BLOCKS, -(-docs.count() // BLOCK_ROWS))
     columns = F.struct(*(docs[c] for c in docs.columns)).alias("document")
     source = docs["source"].cast("string")
     # a prefix keeps a null source apart from every name
     name = F.coalesce(F.concat(F.lit("="), source), F.lit(""))
     order = F.xxhash64(F.lit(seed), docs["doc_id"])
     rows = docs.select(columns, source.alias("source"), name.alias("name"), (word_count() if tokens is None else tokens).alias("n_tokens"), order.alias("order"))
-    rows = rows.where("n_tokens > 0").withColumn("block", F.pmod(F.xxhash64("order"), F.lit(BLOCKS)))
+    rows = rows.where("n_tokens > 0").withColumn("block", F.pmod(F.xxhash64("order"), F.lit(parts)))
     blocks = stored(rows.groupBy("name", "block").agg(F.sum("n_tokens").alias("size")))
     whole = blocks.agg(F.sum("size")).first()[0] or 1
     budget = whole if budget is None else budget
