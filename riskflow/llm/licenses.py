@@ -59,15 +59,15 @@ RULES = {
 
 SCHEMA = "doc_id long, licenses array<string>, sentence_ids array<string>, spans string, n_notices long"
 WORD = re.compile(r"[^\W_]+")
-LINE = re.compile(r"[^\n]+")
-SENTENCE = re.compile(r"\S.*?(?:[.;:!?](?=\s)|\n\s*\n|\Z)", re.S)
+#: What may follow the last word of a sentence: the rest of a line without words, or else a mark before white space.
+ENDING = re.compile(r"(?:[^\w\n]|_)*(?=\n|\Z)|(?:[^\w\n]|_)*?[.;:!?](?=\s)")
 
 Found = tuple[int, int, str]
 
 
 def normal(sentence: str) -> str:
     """Lower-case words alone, so that quoting, wrapping and list marks don't matter."""
-    return " ".join(WORD.findall(sentence.lower()))
+    return " ".join(WORD.findall(sentence)).lower()
 
 
 class Recognizer:
@@ -83,29 +83,32 @@ class Recognizer:
                     for article in ("", "the "):
                         self.known[normal(f"{opening} {article}{form}")] = f"notice-{license_name}"
         self.order = sorted(self.rules, key=lambda name: -len(self.rules[name]))
-        #: Every known sentence starts with one of these pairs of words.
-        heads = sorted({" ".join(text.split()[:2]) for text in self.known})
-        self.cue = re.compile("|".join(head.replace(" ", r"\s+") for head in heads), re.I)
-        self.heads = ahocorasick.Automaton()
-        for head in heads:
-            for gap in " \n":
-                self.heads.add_word(head.replace(" ", gap), True)
-        self.heads.make_automaton()
+        self.automaton = ahocorasick.Automaton()
+        for sentence, name in self.known.items():
+            self.automaton.add_word(f" {sentence} ", (len(sentence.split()), name))
+        self.automaton.make_automaton()
+        #: No text holds a sentence without its longest word.
+        self.longest_words = ahocorasick.Automaton()
+        for sentence in self.known:
+            self.longest_words.add_word(max(sentence.split(), key=len), True)
+        self.longest_words.make_automaton()
 
     def sentences(self, text: str) -> list[Found]:
-        """Known sentences in order. A sentence starts at a cue and ends at its full stop or at the end of its line."""
-        found, end = [], 0
-        if next(self.heads.iter(text.lower()), None) is None:  # most texts have no cue at all
-            return found
-        for cue in self.cue.finditer(text):
-            if cue.start() < end or cue.start() and text[cue.start() - 1].isalnum():
-                continue
-            for pattern in (LINE, SENTENCE):
-                match = pattern.match(text, cue.start())
-                if match and (name := self.known.get(normal(match.group()))):
-                    end = match.end()
-                    found.append((match.start(), end, name))
-                    break
+        """Known sentences in order, the longest of those that start together.
+
+        All words of a sentence are compared, whatever marks and line breaks lie between them. It must end with a line or
+        with a mark before white space, so that "under the MIT rules" names no licence.
+        """
+        if next(self.longest_words.iter(text.lower()), None) is None:  # most texts
+            return []
+        words = f" {normal(text)} "
+        matches = [(words.count(" ", 0, last), *known) for last, known in self.automaton.iter(words)]
+        places, found, end = [m.span() for m in WORD.finditer(text)], [], 0
+        for stop, length, name in sorted(matches, key=lambda m: (m[0] - m[1], -m[1])):
+            start = places[stop - length][0]
+            if start >= end and (ending := ENDING.match(text, places[stop - 1][1])):
+                end = ending.end()
+                found.append((start, end, name))
         return found
 
     def licenses(self, found: list[Found]) -> list[Found]:
