@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import product
 
 import ahocorasick
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 #: Kinds with a count of their own; the parsers for them follow fixed grammars.
 COUNTED = ("email", "ip", "card", "phone")
-#: Words that announce an account number, which may hold letters.
+#: Words that announce an account number, which may hold letters; they count in upper and lower case.
 CUES = ("iban", "account", "acct", "konto", "cuenta", "compte")
 KINDS = (*COUNTED, "account", "login")
 
@@ -27,8 +28,9 @@ DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 DIGITS = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"(?:[ .:#]|number|no|nr){1,12}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9][0-9-]{6,32}[0-9])(?![A-Za-z0-9])")
-LOGIN = re.compile(r"://([^\s/@:]{1,64}:[^\s/@]{1,64})@")
+#: As few label words as possible, since NO also starts Norwegian account numbers.
+ACCOUNT = re.compile(r"(?:[ .:#]|(?i:number|no|nr)){1,12}?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9][0-9-]{6,32}[0-9])(?![A-Za-z0-9])")
+LOGIN = re.compile(r"://([^\s/@:]+:[^\s/@]+)@")
 
 Span = tuple[int, int, int]
 
@@ -36,7 +38,8 @@ Span = tuple[int, int, int]
 def anchors() -> ahocorasick.Automaton:
     """At-signs, digits, address schemes and account cues, each with the parser that it calls for."""
     found = ahocorasick.Automaton()
-    for text, parser in [("@", "email"), ("://", "login"), *((d, "number") for d in "0123456789"), *((c, "account") for c in CUES)]:
+    cues = ["".join(letters) for cue in CUES for letters in product(*zip(cue, cue.upper()))]
+    for text, parser in [("@", "email"), ("://", "login"), *((d, "number") for d in "0123456789"), *((c, "account") for c in cues)]:
         found.add_word(text, (parser, len(text)))
     found.make_automaton()
     return found
