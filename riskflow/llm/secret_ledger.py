@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 
 from riskflow.llm.components import stored
 
+#: A private key from its first to its last line. Without a last line it ends with its base64 lines, of which only the last
+#: may be short; a first line that no key follows counts alone.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):\s*+\S++)*+"
+    r"(?:(?:[\s\\>#*]*+[A-Za-z0-9+/]{16,}+=*+)++"
+    r"(?:[^\S\n]*+[\\\n]?+[\x20\t>#*]*+[A-Za-z0-9+/]++(?:=++|(?=[^\S\n]*+(?:\n|\z))))?+)?+)"
+)
 #: Kinds of secrets: a pattern, and the group and least length that make a match count.
 RULES = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
-    "pem": (r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", 0, 1),
+    "pem": (PRIVATE_KEY, 0, 1),
 }
 #: Kinds with a count and a digest of their own; the others only add spans.
 COUNTED = ("assign", "access", "hex")
