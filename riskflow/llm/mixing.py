@@ -67,7 +67,8 @@ def mix_sources(
 
     Sources share `budget` tokens (default: as many as there are) by their weights. epoch counts the passes over a
     source, place in (0, 1] orders the whole mixture so that every stretch of it has the target weights. A source stops
-    before the first document that its budget cannot pay in full. Documents without tokens are never used; a null source
+    at the document that crosses its budget, and takes it if at least half of it is paid for or if it is the first. So no
+    source vanishes, and one that gives several documents misses its budget by half a document at most. Documents without tokens are never used; a null source
     is a source of its own; repeated rows are documents of their own; an empty table gives an empty table.
     """
     parts = max(BLOCKS, -(-docs.count() // BLOCK_ROWS))
@@ -95,4 +96,6 @@ def mix_sources(
     inside = Window.partitionBy("name", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("upto", F.sum("n_tokens").over(inside)).join(plan, ["name", "block"])
     spent = F.col("before") + F.col("upto")
-    return placed.where(spent <= F.col("quota")).select("document", "source", "n_tokens", "weight", "epoch", "block", (spent / F.col("quota")).alias("place"))
+    paid = (spent - F.col("n_tokens") / 2 <= F.col("quota")) | (spent == F.col("n_tokens"))
+    place = F.least(F.lit(1.0), spent / F.col("quota"))
+    return placed.where(paid).select("document", "source", "n_tokens", "weight", "epoch", "block", place.alias("place"))
