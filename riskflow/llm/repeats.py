@@ -25,8 +25,10 @@ LENGTH = 200
 ANCHOR = 32
 #: Different surroundings of one anchor that one suffix array may hold; more are compared string by string.
 ARRAY_ROWS = 1 << 14
-#: Positions and lengths share a 64-bit number; lengths take the lower ten bits each. So strings are 500 bytes at most.
-SHIFT, LOW = 10, 1023
+#: Positions and lengths share a 64-bit number; lengths take the lower 16 bits each. A span is up to
+#: 2 * length - ANCHOR bytes long, which limits the length of strings.
+SHIFT, LOW = 16, (1 << 16) - 1
+MAX_LENGTH = (LOW + ANCHOR) // 2
 SLICE_ROWS = 256
 
 
@@ -205,7 +207,7 @@ def compare_surroundings(texts: DataFrame, found: DataFrame, length: int) -> Dat
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, key, spans): for texts with repeated strings of `length` bytes, the parts that such strings cover.
 
-    A span packs its start and, in the lower ten bits, its length.
+    A span packs its start and, in the lower 16 bits, its length.
     """
     texts = keyed(docs)
     found = repeated_runs(texts, length)
@@ -224,7 +226,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A byte is removed if a string of `length` bytes that covers it also starts anywhere else in the collection, in the
     same text included; strings are judged on the texts as given. Texts are UTF-8; a null or empty text has no bytes.
     Repeated rows are copies of each other and lose all strings of that length; an empty table gives an empty table.
+    `length` is from 32 to 32,783 bytes; others raise a ValueError.
     """
+    if not ANCHOR <= length <= MAX_LENGTH:
+        raise ValueError(f"length must be from {ANCHOR} to {MAX_LENGTH}, not {length}")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
