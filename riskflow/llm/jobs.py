@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import fingerprints, licenses, mixing, near_dedup, personal_data, pieces, quality, repeats, secret_ledger, toxicity
+from riskflow.llm import fingerprints, licenses, mixing, near_dedup, personal_data, pieces, quality, repeats, secret_ledger, toxicity, vector_dedup
 from riskflow.sources.tables import table
 
 
@@ -80,3 +80,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     model = toxicity.fit(docs, table(spark, folder, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings are near-duplicates of each other, and which one of each group to keep."""
+    return vector_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"))
