@@ -38,9 +38,9 @@ def ingest_events(tx: DataFrame, auth: DataFrame) -> DataFrame:
     return t.unionByName(a)
 
 
-def encode_alerts(alerts: DataFrame) -> DataFrame:
-    """Alerts as keyed JSON records; NaN coordinates are written as the string "NaN"."""
-    return alerts.select(F.col("user_id").alias("key"), to_wire_json(ALERT_FIELDS).alias("value"))
+def encode_alerts(alerts: DataFrame, *others: str) -> DataFrame:
+    """Alerts as keyed JSON records, with `others` of their columns; NaN coordinates are written as the string "NaN"."""
+    return alerts.select(F.col("user_id").alias("key"), to_wire_json(ALERT_FIELDS).alias("value"), *others)
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:
