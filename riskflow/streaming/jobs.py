@@ -8,21 +8,52 @@ The same query builders run unchanged against a Kafka source in production.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow import settings as S
 from riskflow.functions.predicates import strictly_before
 from riskflow.operators.travel import travel_legs
 from riskflow.plans import detectors, reports
-from riskflow.schemas import ALERT_COLUMNS
+from riskflow.plans.nightly import arrival_date
+from riskflow.schemas import ALERT_COLUMNS, TRANSACTION_SCHEMA
 from riskflow.session import run_folder
 from riskflow.sources import decode, sinks, tables
 from riskflow.streaming import rules, service
+from riskflow.streaming.late_records import late_records, start_late_records
 from riskflow.streaming.profile_table import ProfileTable
 from riskflow.streaming.replay import Replay, drive
 from riskflow.streaming.sinks import batch_sink, file_sink, latest_per_key, latest_snapshot, read_batch, read_batches, write_batch
 
+#: What the stream of late records lists, over a whole table whose partitions arrive in offset order.
+LATE_RECORDS_SQL = """
+WITH s AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+  FROM bank_transactions
+), w AS (
+  SELECT *, 'TRANSACTION_BURST' AS alert_type, "timestamp" - ((("timestamp" % 300000) + 300000) % 300000) + 300000 AS window_end, window_end AS closed FROM s
+  UNION ALL
+  SELECT *, 'EMPTYING_ACCOUNT', "timestamp" + 600000, "timestamp" + 720001 FROM s
+)
+SELECT alert_type, transaction_id, user_id, "timestamp", "partition", "offset", window_end, stream_time FROM w WHERE closed <= stream_time
+"""
+
+#: How the takeover state changes from one day of arrivals to the next.
+STATE_CHANGES_SQL = """
+WITH d AS (
+  SELECT user_id, CAST(record_time AS DATE) AS state_date, max("timestamp") FILTER (event_type = 'login') AS l,
+         max("timestamp") FILTER (event_type = 'password_change') AS p
+  FROM auth_events GROUP BY ALL
+), s AS (
+  SELECT user_id, state_date, max(l) OVER w AS last_login, max(p) OVER w AS last_password_change
+  FROM d WINDOW w AS (PARTITION BY user_id ORDER BY state_date)
+)
+SELECT * FROM s WINDOW w AS (PARTITION BY user_id ORDER BY state_date)
+QUALIFY row_number() OVER w = 1 OR last_login IS DISTINCT FROM lag(last_login) OVER w OR last_password_change IS DISTINCT FROM lag(last_password_change) OVER w
+"""
+
 #: Feeds are replayed in at least this many slices, and in slices of about this many rows at most.
 SLICES = 4
 SLICE_ROWS = 5_000_000
@@ -32,12 +63,12 @@ class StreamRun:
     """Folders of one streaming run: replayed feeds, checkpoints and sinks."""
 
     def __init__(self, spark: SparkSession, job: str, feeds: dict[str, DataFrame], order_col: str = "record_time",
-                 slices: int | None = None):
-        if slices is None:
+                 slices: int | None = None, bounds: list[int] | None = None):
+        if slices is None and bounds is None:
             slices = max(SLICES, *(-(-feed.count() // SLICE_ROWS) for feed in feeds.values()))
         self.spark = spark
         self.root = run_folder(spark, job)
-        self.replay = Replay(spark, f"{self.root}/replay", feeds, slices, order_col)
+        self.replay = Replay(spark, f"{self.root}/replay", feeds, slices, order_col, bounds)
 
     def stream(self, name: str) -> DataFrame:
         return self.replay.stream(name)
@@ -223,6 +254,45 @@ def read_takeover_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def state_changes(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:
+    """Every change of a stateful query's keyed state since its first micro-batch, read from its checkpoint."""
+    feed = spark.read.format("statestore").option("operatorId", operator_id).option("readChangeFeed", "true")
+    return feed.option("changeStartBatchId", 0).load(checkpoint)
+
+
+def takeover_state_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each user's takeover state changed from day to day, as the running query had saved it.
+
+    The query takes in one day of auth events per micro-batch.  A user's
+    first row is on the day of their first event of any type; later rows say
+    what the state was at the end of a day that changed it.
+    """
+    auth = tables.auth_events(spark, folder)
+    days = [day for (day,) in auth.select(arrival_date().alias("day")).distinct().orderBy("day").toLocalIterator()]
+    starts = [int((day - date(1970, 1, 1)).total_seconds()) * 1_000_000 for day in days]
+    run = StreamRun(spark, "takeover_state_changes", {tables.AUTH_EVENTS: auth}, bounds=starts[1:])
+    events = run.stream(tables.AUTH_EVENTS)
+    no_payments = events.where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA])
+    facts = rules.takeover_facts(no_payments, events, every_event=True)
+    drive(run.replay, [([tables.AUTH_EVENTS], [file_sink(facts, run.sink("facts"), run.checkpoint("takeover"))])])
+    state = F.col("value.groupState")
+    saved = state_changes(spark, run.checkpoint("takeover")).where("change_type = 'update'").select(
+        F.col("key.user_id").alias("user_id"), F.element_at(F.array(*map(F.lit, days)), F.col("batch_id").cast("int") + 1).alias("state_date"),
+        state["last_login"].alias("last_login"), state["last_password_change"].alias("last_password_change"),
+    )
+    both = F.struct("last_login", "last_password_change")
+    before = F.lag(both).over(Window.partitionBy("user_id").orderBy("state_date"))
+    return saved.withColumn("before", before).where(~both.eqNullSafe(F.col("before"))).drop("before")
+
+
+def stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that came too late for the live burst or emptying rule, with the rule that dropped them."""
+    run = StreamRun(spark, "stream_late_records", _feeds(spark, folder, tables.TRANSACTIONS), order_col="offset")
+    for _ in run.replay.each_slice():
+        start_late_records(run.stream(tables.TRANSACTIONS), run.sink("late"), run.checkpoint("late"), {"availableNow": True}).awaitTermination()
+    return late_records(spark, run.sink("late"))
+
+
 def stream_faraway_login(spark: SparkSession, folder: str) -> DataFrame:
     """Impossible-travel rule on the auth stream, remembering each user's last login."""
     run = StreamRun(spark, "stream_faraway_login", _feeds(spark, folder, tables.AUTH_EVENTS))

@@ -27,11 +27,13 @@ class Replay:
     """Stage tables under ``folder`` and feed them slice by slice."""
 
     def __init__(self, spark: SparkSession, folder: str, tables: dict[str, DataFrame], slices: int = 4,
-                 order_col: str = "record_time"):
-        self.spark, self.folder, self.slices = spark, folder.rstrip("/"), slices
+                 order_col: str = "record_time", bounds: list[int] | None = None):
+        """``bounds`` are the first order values of all slices but the first; by default slices are of like size."""
+        self.spark, self.folder = spark, folder.rstrip("/")
         self.schemas = {name: df.schema for name, df in tables.items()}
         self.fed = 0
-        bounds = self._boundaries(tables, order_col, slices)
+        self.slices = slices if bounds is None else len(bounds) + 1
+        bounds = self._boundaries(tables, order_col, slices) if bounds is None else bounds
         for name, df in tables.items():
             at = F.coalesce(_order_value(df, order_col), F.lit(-(2**63)))
             slice_of = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<bigint>"), lambda b: b <= at))

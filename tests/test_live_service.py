@@ -11,9 +11,11 @@ from riskflow.plans import detectors
 from riskflow.schemas import ALERT_COLUMNS
 from riskflow.settings import AUTH_TOPIC, TRANSACTIONS_TOPIC
 from riskflow.sources import decode, tables
+from riskflow.streaming import jobs as streams
 from riskflow.streaming import service
 from riskflow.streaming.alert_topic import AlertTopic
 from riskflow.streaming.jobs import StreamRun
+from tests.compare import diff, duck
 
 NOW = {"availableNow": True}
 
@@ -87,8 +89,8 @@ def test_rules_stop_together_and_go_on(spark, data_root):
     run = StreamRun(spark, "stopping", {"raw": raw, "profiles": tables.profile_changelog(spark, folder)}, slices=2)
     for _ in run.replay.each_slice():
         running = service.start_service(run.stream("raw"), run.stream("profiles"), run.sink("alerts"), run.checkpoint("service"))
-        assert len(running.queries) == 9
-        for query in reversed(running.queries):  # decoding first
+        assert len(running.queries) == 10
+        for query in sorted(running.queries, key=lambda query: query != running.queries[-2]):  # decoding first
             query.processAllAvailable()
         running.stop()
         assert not any(query.isActive for query in running.queries)
@@ -96,3 +98,16 @@ def test_rules_stop_together_and_go_on(spark, data_root):
     high = detectors.detect_high_amount(tx).unionByName(detectors.detect_password_change(auth))
     kinds = ("HIGH_VALUE_TRANSACTION", "PASSWORD_CHANGE")
     assert content(r for r in service.current_alerts(spark, run.sink("alerts")).collect() if r.alert_type in kinds) == content(high.collect())
+
+
+@pytest.mark.parametrize("scale,slices", [("sf0.001", 1), ("sf0.001", 7), ("odd", 4)])
+def test_late_records_leave_the_same_trace_in_any_micro_batches(spark, data_root, monkeypatch, scale, slices):
+    monkeypatch.setattr(streams, "SLICES", slices)
+    only_spark, only_sql = diff(streams.stream_late_records(spark, f"{data_root}/{scale}"), duck(f"{data_root}/{scale}"), streams.LATE_RECORDS_SQL)
+    assert not only_spark and not only_sql
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_state_changes_from_day_to_day(spark, data_root, scale):
+    only_spark, only_sql = diff(streams.takeover_state_changes(spark, f"{data_root}/{scale}"), duck(f"{data_root}/{scale}"), streams.STATE_CHANGES_SQL)
+    assert not only_spark and not only_sql
