@@ -32,11 +32,25 @@ def _in(name: str) -> str:
     return f"_scan_in_{name}"
 
 
-def _busy(df: DataFrame, keys: list[str], busy_rows: int) -> Column:
-    """Whether a row's key shares its slot with a key of more than ``busy_rows`` rows; found when the query runs."""
-    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+def _slot(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+
+
+def _busy_slots(df: DataFrame, keys: list[str], busy_rows: int) -> DataFrame:
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > busy_rows)
-    return F.array_contains(counts.agg(F.collect_set(slot)).scalar(), slot)
+    return counts.agg(F.collect_set(_slot(keys)))
+
+
+def busy_keys(tables: list[DataFrame], keys: list[str], busy_rows: int = BUSY_ROWS) -> list[int]:
+    """Slots of the keys with more than ``busy_rows`` rows in all tables together, counted right away.
+
+    Scans over any parts of these tables take the list as ``busy``, so that
+    they don't count again; without busy keys each reads its input once.
+    """
+    rows = tables[0].select(*keys)
+    for other in tables[1:]:
+        rows = rows.unionByName(other.select(*keys))
+    return _busy_slots(rows, keys, busy_rows).first()[0]
 
 
 def prefix_scan(
@@ -48,6 +62,7 @@ def prefix_scan(
     frame: str = "inclusive",
     position: str | None = None,
     busy_rows: int = BUSY_ROWS,
+    busy: list[int] | None = None,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
@@ -60,12 +75,14 @@ def prefix_scan(
     ``order`` within a key, and order values must be non-null.  ``position``
     names an optional column with the row's position inside its bucket, a
     tie-breaker for rows equal in ``order``.  ``busy_rows`` only decides how
-    the work is split; results are the same for any value.  Sums over an empty frame are 0;
-    other measures are null.
+    the work is split; results are the same for any value.  ``busy`` is what
+    ``busy_keys`` found, by default busy keys are counted when the query runs.
+    Sums over an empty frame are 0; other measures are null.
     """
     if frame == "before_value" and len(order) != 1:
         raise ValueError("before_value needs exactly one order column")
-    data = df.withColumn(_BUCKET, F.when(_busy(df, keys, busy_rows), bucket)).withColumn(_HEADER, F.lit(1))
+    split = F.array_contains(_busy_slots(df, keys, busy_rows).scalar() if busy is None else F.array(*map(F.lit, busy)).cast("array<bigint>"), _slot(keys))
+    data = df.withColumn(_BUCKET, F.when(split, bucket)).withColumn(_HEADER, F.lit(1))
     for name, _, expr in measures:
         data = data.withColumn(_in(name), expr)
 
@@ -93,7 +110,7 @@ def prefix_scan(
         carried.append(agg.over(before).alias(_in(name)))
     headers = totals.select(*keys, _BUCKET, *carried, F.lit(0).alias(_HEADER))
 
-    rows = data.unionByName(headers, allowMissingColumns=True)
+    rows = data if busy == [] else data.unionByName(headers, allowMissingColumns=True)
     part = Window.partitionBy(*keys, _BUCKET)
     if frame == "before_value":
         w = part.orderBy(F.col(order[0]).asc_nulls_first()).rangeBetween(Window.unboundedPreceding, -1)

@@ -30,7 +30,8 @@ def auth_state(auth: DataFrame) -> DataFrame:
     )
 
 
-def asof_auth_state(tx: DataFrame, auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS, busy_rows: int = BUSY_ROWS) -> DataFrame:
+def asof_auth_state(tx: DataFrame, auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS, busy_rows: int = BUSY_ROWS,
+                    busy: list[int] | None = None) -> DataFrame:
     """Each transaction with its user's auth state as of its payload time.
 
     Returns every transaction column plus ``last_login`` and
@@ -56,7 +57,7 @@ def asof_auth_state(tx: DataFrame, auth: DataFrame, bucket_ms: int = SCAN_BUCKET
             ("last_password_change", "max", F.col("_pw")),
             ("auth_seen", "sum", F.when(F.col("_kind") == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")),
         ],
-        busy_rows=busy_rows,
+        busy_rows=busy_rows, busy=busy,
     )
     return scanned.filter(F.col("_kind") == 1).drop("_ts", "_kind", "_login", "_pw")
 
@@ -65,7 +66,8 @@ def logins(auth: DataFrame) -> DataFrame:
     return auth.filter(F.col("event_type") == F.lit(LOGIN))
 
 
-def consecutive_logins(auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS, busy_rows: int = BUSY_ROWS) -> DataFrame:
+def consecutive_logins(auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS, busy_rows: int = BUSY_ROWS,
+                       busy: list[int] | None = None) -> DataFrame:
     """Pair every login with the same user's previous login by (timestamp, offset).
 
     Copies (equal timestamp and offset) count as separate, adjacent logins.
@@ -81,7 +83,7 @@ def consecutive_logins(auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS, busy_ro
     )
     scanned = prefix_scan(
         rows, ["user_id"], time_bucket(F.col("timestamp"), bucket_ms), ["timestamp", "offset"],
-        [("_prev", "last", prev)], frame="exclusive", position="_pos", busy_rows=busy_rows,
+        [("_prev", "last", prev)], frame="exclusive", position="_pos", busy_rows=busy_rows, busy=busy,
     )
     return scanned.select(
         "user_id", "event_id", "timestamp", "partition", "offset", "latitude", "longitude",

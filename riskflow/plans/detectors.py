@@ -16,6 +16,7 @@ from riskflow import settings as S
 from riskflow.functions.alerts import alert_columns, build_alerts, money, window_label
 from riskflow.functions.predicates import filter_amount, filter_before, filter_event_type, filter_windows
 from riskflow.operators.joins import untrusted_devices
+from riskflow.operators.scan import busy_keys
 from riskflow.operators.sequences import asof_auth_state, consecutive_logins
 from riskflow.operators.travel import travel_legs
 from riskflow.operators.windows import sliding_windows, tumbling_count
@@ -105,14 +106,15 @@ def takeover_inputs(tx: DataFrame, auth: DataFrame, min_amount: float) -> tuple[
     return large, relevant
 
 
-def detect_account_takeover(tx: DataFrame, auth: DataFrame, min_amount: float = S.TAKEOVER_MIN_AMOUNT) -> DataFrame:
+def detect_account_takeover(tx: DataFrame, auth: DataFrame, min_amount: float = S.TAKEOVER_MIN_AMOUNT,
+                            busy: list[int] | None = None) -> DataFrame:
     """CRITICAL alert per transaction >= ``min_amount`` when latest login < latest password change < it.
 
     State is as of the transaction's payload time and never expires; a newer
     login disarms the rule until the next password change.
     """
     large, relevant = takeover_inputs(tx, auth, min_amount)
-    state = asof_auth_state(large, relevant)
+    state = asof_auth_state(large, relevant, busy=busy)
     return takeover_alerts(filter_before(state, "last_login", "last_password_change", "timestamp"))
 
 
@@ -161,28 +163,31 @@ def faraway_alerts(legs: DataFrame, max_kmh: float, legacy: bool) -> DataFrame:
     )
 
 
-def detect_faraway_login(auth: DataFrame, max_kmh: float = S.FARAWAY_MAX_KMH, legacy_speed: bool = False) -> DataFrame:
+def detect_faraway_login(auth: DataFrame, max_kmh: float = S.FARAWAY_MAX_KMH, legacy_speed: bool = False,
+                         busy: list[int] | None = None) -> DataFrame:
     """HIGH alert when two consecutive logins imply a speed above ``max_kmh``.
 
     ``legacy_speed`` uses the legacy unit (km per elapsed ms / 3600),
     which fires only above 1000 times the threshold in true km/h.
     """
-    return faraway_alerts(travel_legs(consecutive_logins(auth)), max_kmh, legacy_speed)
+    return faraway_alerts(travel_legs(consecutive_logins(auth, busy=busy)), max_kmh, legacy_speed)
 
 
 def all_alerts(tx: DataFrame, auth: DataFrame, profiles: DataFrame, device_events: DataFrame | None = None) -> DataFrame:
     """UNION ALL of the seven rules with default parameters; one event may raise several alerts.
 
     ``device_events`` are the auth events to judge for unknown devices, by default all.
+    Users with very many events are counted once, before the rules are planned.
     """
+    busy = busy_keys([tx, auth], ["user_id"])
     parts = [
         detect_high_amount(tx),
         detect_burst(tx),
         detect_unknown_device(auth if device_events is None else device_events, profiles),
         detect_password_change(auth),
-        detect_account_takeover(tx, auth),
+        detect_account_takeover(tx, auth, busy=busy),
         alert_columns(detect_emptying_account(tx)),
-        detect_faraway_login(auth),
+        detect_faraway_login(auth, busy=busy),
     ]
     out = parts[0]
     for p in parts[1:]:

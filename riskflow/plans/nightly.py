@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskflow.plans import detectors
 from riskflow.schemas import ALERT_COLUMNS
+from riskflow.session import run_folder
 from riskflow.settings import UNKNOWN_DEVICE
 
 CONTENT = [c for c in ALERT_COLUMNS if c != "alert_id"]
@@ -35,16 +36,29 @@ def surplus(raised: DataFrame, held: DataFrame) -> DataFrame:
 def nightly_run(tx: DataFrame, auth: DataFrame, profiles: DataFrame, day: date, path: str) -> None:
     """Append to the alert table at ``path`` what the rules raise by the end of ``day`` and the table lacks.
 
+    Every rule looks at one user at a time, so only users with records that
+    arrived that day are scored again; others can't raise anything new, and
+    neither their history nor their stored alerts go further than the scan.
+
     ``profiles`` are those at the end of the day. An auth event is judged for
     unknown devices only on the day that it arrived. Stored alerts are never
     changed or removed, and a repeated run adds nothing.
     """
+    spark, today = tx.sparkSession, arrival_date() == F.lit(day)
+    active = run_folder(spark, "active_users")
+    tx.where(today).select("user_id").union(auth.where(today).select("user_id")).distinct().write.parquet(active)
+    # a saved table: Spark knows its size, and broadcasts it if it is small
+    users = spark.read.parquet(active).withColumnRenamed("user_id", "active")
+
+    def of_active_users(rows: DataFrame) -> DataFrame:
+        return rows.join(users, F.col("user_id").eqNullSafe(F.col("active")), "left_semi")
+
     arrived = arrival_date() <= F.lit(day)
-    events = auth.filter(arrived)
-    raised = detectors.all_alerts(tx.filter(arrived), events, profiles, device_events=events.filter(arrival_date() == F.lit(day)))
+    events = of_active_users(auth.filter(arrived))
+    raised = detectors.all_alerts(of_active_users(tx.filter(arrived)), events, profiles, device_events=auth.filter(today))
     try:
-        table = tx.sparkSession.read.parquet(path)
-        held = table.filter(~F.col("alert_type").eqNullSafe(UNKNOWN_DEVICE) | (F.col("run_date") == F.lit(day)))
+        table = spark.read.parquet(path)
+        held = of_active_users(table.filter(~F.col("alert_type").eqNullSafe(UNKNOWN_DEVICE) | (F.col("run_date") == F.lit(day))))
     except AnalysisException:  # the first run starts the table
         held = raised.limit(0)
     surplus(raised, held).withColumn("run_date", F.lit(day)).write.mode("append").parquet(path)

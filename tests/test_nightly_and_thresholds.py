@@ -1,12 +1,13 @@
 """Nightly runs against a plain multiset replay, and the threshold sweep against the rules themselves."""
 
 from collections import Counter
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskflow.plans import detectors, jobs
-from riskflow.schemas import ALERT_COLUMNS
+from riskflow.plans import detectors, jobs, nightly
+from riskflow.schemas import ALERT_COLUMNS, AUTH_SCHEMA, CLIENT_SCHEMA, TRANSACTION_SCHEMA
 from riskflow.sources import profiles, tables
 
 
@@ -51,3 +52,16 @@ def test_sweep_counts_what_the_rules_raise(spark, data_root, scale):
         for kind, alerts in zip(kinds, want):
             users = [r.user_id for r in alerts.select("user_id").collect()]
             assert got[(kind, f)] == (len(users), len(set(users) - {None})), (kind, f)
+
+
+def test_a_run_leaves_users_without_new_records_alone(spark, tmp_path):
+    row = lambda i, user, day, amount: (f"t{i}", "acc", user, "PIX", amount, "d", "ip", None, 1000 * i, 0, i, datetime(2024, 5, day, 12))
+    # invented payments; the quiet user's would alert if it were looked at again
+    tx = spark.createDataFrame([row(1, "quiet", 20, 90000.0), row(2, "busy", 20, 80000.0), row(3, "busy", 21, 70000.0), row(4, None, 21, 60000.0)], TRANSACTION_SCHEMA)
+    auth, known = spark.createDataFrame([], AUTH_SCHEMA), spark.createDataFrame([], CLIENT_SCHEMA)
+    path = str(tmp_path / "alerts")
+    for _ in range(2):
+        nightly.nightly_run(tx, auth, known, date(2024, 5, 21), path)
+        assert Counter(r.timestamp for r in spark.read.parquet(path).collect()) == {2000: 1, 3000: 1, 4000: 1}
+    nightly.nightly_run(tx, auth, known, date(2024, 5, 20), path)
+    assert {r.timestamp for r in spark.read.parquet(path).collect()} == {1000, 2000, 3000, 4000}

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskflow.operators.scan import prefix_scan
+from riskflow.operators.scan import busy_keys, prefix_scan
 from riskflow.operators.sequences import asof_auth_state, consecutive_logins
 from riskflow.operators.windows import sliding_windows
 from riskflow.schemas import AUTH_SCHEMA, TRANSACTION_SCHEMA
@@ -29,7 +29,7 @@ def test_prefix_scan_matches_running_totals(spark, rows, busy_rows):
     df = spark.createDataFrame(data, "k string, t long, o long, v long")
     out = prefix_scan(df, ["k"], F.floor(F.col("t") / 7), ["t", "o"],
                       [("s", "sum", F.col("v")), ("m", "max", F.col("v")), ("l", "last", F.col("o"))],
-                      busy_rows=busy_rows)
+                      busy_rows=busy_rows, busy=busy_keys([df, df.limit(0)], ["k"], busy_rows) if len(rows) % 2 else None)
     got = {r.o: (r.s, r.m, r.l) for r in out.collect()}
     for k, t, o, v in data:
         before = [d for d in data if d[0] == k and (d[1], d[2]) <= (t, o)]
