@@ -12,9 +12,10 @@ from riskflow.schemas import ALERT_COLUMNS
 from riskflow.settings import AUTH_TOPIC, TRANSACTIONS_TOPIC
 from riskflow.sources import decode, tables
 from riskflow.streaming import jobs as streams
-from riskflow.streaming import service
+from riskflow.streaming import rules, service
 from riskflow.streaming.alert_topic import AlertTopic
 from riskflow.streaming.jobs import StreamRun
+from riskflow.streaming.sinks import file_sink
 from tests.compare import diff, duck
 
 NOW = {"availableNow": True}
@@ -111,3 +112,19 @@ def test_late_records_leave_the_same_trace_in_any_micro_batches(spark, data_root
 def test_state_changes_from_day_to_day(spark, data_root, scale):
     only_spark, only_sql = diff(streams.takeover_state_changes(spark, f"{data_root}/{scale}"), duck(f"{data_root}/{scale}"), streams.STATE_CHANGES_SQL)
     assert not only_spark and not only_sql
+
+
+def test_emptying_state_ends_with_its_windows(spark):
+    minute = 60_000
+    # invented payments: two users fall quiet, a third pays a day later, and one row comes far too late
+    rows = [("quiet", m * minute, -600.0) for m in range(5)] + [("other", 2 * minute, 5.0), ("late", 1440 * minute, -1.0), ("late", 1441 * minute, 1.0), ("quiet", 3 * minute, -9.0)]
+    tx = spark.createDataFrame([(user, minute + ms, i, "acc", amount, i) for i, (user, ms, amount) in enumerate(rows)], "user_id string, timestamp long, offset long, account_id string, amount double, record_time long")
+    run = StreamRun(spark, "quiet_users", {"tx": tx}, bounds=[6, 7, 8])
+    users = []
+    for _ in run.replay.each_slice():
+        facts = rules.outflow_window_stream(run.stream("tx"))
+        file_sink(facts, run.sink("windows"), run.checkpoint("windows"))().trigger(**NOW).start().awaitTermination()
+        users.append({r.user for r in streams.read_state(spark, run.checkpoint("windows")).selectExpr("key.user_id AS user").collect()})
+    assert users == [{"quiet", "other"}, {"late"}, {"late"}, {"late"}]
+    found = spark.read.parquet(run.sink("windows")).where("user_id = 'quiet'")
+    assert found.agg(F.max("transactions"), F.max("balance_cents")).first() == (5, 300000)
