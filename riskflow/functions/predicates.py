@@ -21,10 +21,6 @@ def filter_event_type(auth: DataFrame, event_type: str) -> DataFrame:
     return auth.filter(F.col("event_type") == F.lit(event_type))
 
 
-def filter_present(df: DataFrame, column: str) -> DataFrame:
-    return df.filter(F.col(column).isNotNull())
-
-
 def strictly_before(*times: Column) -> Column:
     """``t1 < t2 < ... < tn`` with every time present (null means not seen)."""
     cond = F.lit(True)

@@ -78,6 +78,8 @@ def consecutive_logins(auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS, busy_ro
     prev = F.struct(
         F.col("event_id").alias("event_id"),
         F.col("timestamp").alias("timestamp"),
+        F.col("partition").alias("partition"),
+        F.col("offset").alias("offset"),
         F.col("latitude").alias("latitude"),
         F.col("longitude").alias("longitude"),
     )
@@ -89,6 +91,8 @@ def consecutive_logins(auth: DataFrame, bucket_ms: int = SCAN_BUCKET_MS, busy_ro
         "user_id", "event_id", "timestamp", "partition", "offset", "latitude", "longitude",
         F.col("_prev.event_id").alias("previous_event_id"),
         F.col("_prev.timestamp").alias("previous_timestamp"),
+        F.col("_prev.partition").alias("previous_partition"),
+        F.col("_prev.offset").alias("previous_offset"),
         F.col("_prev.latitude").alias("previous_latitude"),
         F.col("_prev.longitude").alias("previous_longitude"),
         "_pos",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskflow import settings as S
 from riskflow.functions.alerts import build_alerts, window_label
 from riskflow.operators import joins, lateness, sequences, travel, windows
-from riskflow.plans import detectors, incremental, nightly, reports, thresholds
+from riskflow.plans import detectors, evidence, incremental, nightly, reports, thresholds
 from riskflow.session import run_folder
 from riskflow.sources import decode, profiles, sinks, tables
 
@@ -125,6 +125,16 @@ def nightly_alert_runs(spark: SparkSession, folder: str, alert_table: str | None
     return spark.read.parquet(path)
 
 
+def alert_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions and auth events behind every alert of the seven rules."""
+    return evidence.alert_evidence(_tx(spark, folder), _auth(spark, folder), _profiles(spark, folder))
+
+
+def alert_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored alerts against those that the rules raise: how many are missing or too many."""
+    return evidence.alert_reconciliation(_tx(spark, folder), _auth(spark, folder), _profiles(spark, folder), tables.alert_log(spark, folder))
+
+
 # Operators under the rules -------------------------------------------------
 
 def user_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,9 +297,11 @@ def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
     return _saved(spark, "ingest_events", sinks.ingest_events(_tx(spark, folder), _auth(spark, folder)), partition_by="topic")
 
 
-def write_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored alerts as keyed JSON for the alert topic, nulls written explicitly."""
-    return _saved(spark, "write_alerts", sinks.encode_alerts(tables.alert_log(spark, folder)))
+def write_alerts(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+    """Append the stored alerts as keyed JSON to the topic's folder, by default a new one, and return its records."""
+    path = topic or run_folder(spark, "write_alerts")
+    sinks.write_alerts(tables.alert_log(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 # Dashboard reports ------------------------------------------------------------

@@ -44,4 +44,15 @@ SELECT user_id, count(*) AS total,
 FROM (
 {union}
 ) GROUP BY user_id"""
+    out["alert_reconciliation"] = f"""
+WITH bank_transactions AS (SELECT DISTINCT ON ("partition", "offset") * FROM main.bank_transactions),
+     auth_events AS (SELECT DISTINCT ON ("partition", "offset") * FROM main.auth_events),
+     a AS (
+  SELECT alert_type, user_id, account_id, 1 AS expected, 0 AS stored FROM (
+{union}
+  ) UNION ALL SELECT alert_type, user_id, account_id, 0, 1 FROM (SELECT DISTINCT ON (alert_id) * FROM alert_log)
+)
+SELECT alert_type, user_id, account_id, sum(expected) AS expected, sum(stored) AS stored,
+       greatest(sum(expected) - sum(stored), 0) AS missing, greatest(sum(stored) - sum(expected), 0) AS surplus
+FROM a GROUP BY ALL"""
     return out
