@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import ahocorasick
@@ -18,11 +19,15 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    # the rest of the sentence names the holders
+    "bsd-endorse": "endorse or promote products derived from this software without specific prior written permission.",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-use": "you may not use this file except in compliance with the License.",
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "lgpl-2.1-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-free": "This is free and unencumbered software released into the public domain.",
 }
@@ -44,6 +49,8 @@ NAMES = {
 }
 #: Openings of a one-sentence notice.
 OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "This project is licensed under", "This software is released under")
+#: A line that names a licence by its identifier, and what may follow the name of a licence there.
+SPDX, SPDX_ENDINGS = "SPDX-License-Identifier:", ("", "-only", "-or-later")
 #: Licences and the identifiers that must follow each other, other sentences between them allowed; longer rules win.
 RULES = {
     "MIT": ("mit-grant", "mit-notice"),
@@ -53,14 +60,17 @@ RULES = {
     "Apache-2.0": ("apache-grant", "apache-use"),
     "GPL-3.0": ("gpl-free",),
     "GPL-2.0": ("gpl-2-free",),
+    "LGPL-2.1": ("lgpl-2.1-free",),
+    "LGPL-3.0": ("lgpl-3-free",),
+    "AGPL-3.0": ("agpl-free",),
     "MPL-2.0": ("mpl-subject",),
     "Unlicense": ("unlicense-free",),
 }
 
 SCHEMA = "doc_id long, licenses array<string>, sentence_ids array<string>, spans string, n_notices long"
 WORD = re.compile(r"[^\W_]+")
-#: What may follow the last word of a sentence: the rest of a line without words, or else a mark before white space.
-ENDING = re.compile(r"(?:[^\w\n]|_)*(?=\n|\Z)|(?:[^\w\n]|_)*?[.;:!?](?=\s)")
+#: What may follow the last word of a sentence: the rest of a line without words, a mark before white space, or an aside.
+ENDING = re.compile(r"(?:[^\w\n]|_)*(?=\n|\Z)|(?:[^\w\n]|_)*?[.,;:!?](?=\s)|(?=[^\S\n]+[-\u2013\u2014(])")
 
 Found = tuple[int, int, str]
 
@@ -76,8 +86,11 @@ class Recognizer:
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: dict[str, tuple[str, ...]] = RULES, names: dict[str, tuple[str, ...]] = NAMES) -> None:
         self.known = {normal(text): name for name, text in sentences.items()}
         self.rules = dict(rules)
-        for license_name, forms in names.items():
+        for license_name in {**rules, **names}:
+            forms = names.get(license_name, ())
             self.rules[f"notice:{license_name}"] = (f"notice-{license_name}",)
+            for ending in SPDX_ENDINGS:
+                self.known[normal(f"{SPDX} {license_name}{ending}")] = f"notice-{license_name}"
             for opening in OPENINGS:
                 for form in forms:
                     for article in ("", "the "):
@@ -102,7 +115,8 @@ class Recognizer:
         if next(self.longest_words.iter(text.lower()), None) is None:  # most texts
             return []
         words = f" {normal(text)} "
-        matches = [(words.count(" ", 0, last), *known) for last, known in self.automaton.iter(words)]
+        gaps = [m.start() for m in re.finditer(" ", words)]
+        matches = [(bisect_left(gaps, last), *known) for last, known in self.automaton.iter(words)]
         places, found, end = [m.span() for m in WORD.finditer(text)], [], 0
         for stop, length, name in sorted(matches, key=lambda m: (m[0] - m[1], -m[1])):
             start = places[stop - length][0]
@@ -113,20 +127,21 @@ class Recognizer:
 
     def licenses(self, found: list[Found]) -> list[Found]:
         """Spans of licences: each rule takes its identifiers in order from the sentences that no longer rule took."""
-        left, spans = list(found), []
+        used, spans = [False] * len(found), []
         for rule in self.order:
+            wanted = self.rules[rule]
+            ahead = [0] * len(wanted)  # no earlier sentence can serve a later notice of the same rule
             while True:
                 at, taken = 0, []
-                for wanted in self.rules[rule]:
-                    at = next((i for i in range(at, len(left)) if left[i][2] == wanted), -1) + 1
-                    if not at:
-                        break
-                    taken.append(left[at - 1])
-                else:
-                    spans.append((taken[0][0], taken[-1][1], rule.removeprefix("notice:")))
-                    left = [x for x in left if x not in taken]
-                    continue
-                break
+                for k, name in enumerate(wanted):
+                    at = next((i for i in range(max(at, ahead[k]), len(found)) if found[i][2] == name and not used[i]), len(found)) + 1
+                    ahead[k] = at
+                    taken.append(at - 1)
+                if at > len(found):
+                    break
+                for i in taken:
+                    used[i] = True
+                spans.append((found[taken[0]][0], found[taken[-1]][1], rule.removeprefix("notice:")))
         return sorted(spans)
 
 

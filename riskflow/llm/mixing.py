@@ -43,10 +43,10 @@ def exponent(sources: DataFrame, budget_share: float, max_repeats: float, target
             F.array(*(F.sum(p * F.log("share")) for p in power)).alias("logs"),
             F.min("share").alias("least"),
         ).first()
-        if target_entropy is None:
-            fits = [sums.least ** (t - 1) / z * budget_share <= max_repeats for t, z in zip(tries, sums.total)]
-        else:
-            fits = [log(z) - t * s / z <= target_entropy for t, z, s in zip(tries, sums.total, sums.logs)]
+        fits = [
+            sums.least ** (t - 1) / z * budget_share <= max_repeats and (target_entropy is None or log(z) - t * s / z <= target_entropy)
+            for t, z, s in zip(tries, sums.total, sums.logs)
+        ]
         first = next((i for i, fit in enumerate(fits) if fit), TRIES)
         if first == 0:
             return tries[0], sums.total[0]
@@ -65,7 +65,8 @@ def mix_sources(
     """One row for each use of a document: document (a struct of all input columns), source, n_tokens, weight, epoch,
     block and place.
 
-    Sources share `budget` tokens (default: as many as there are) by their weights. epoch counts the passes over a
+    Sources share `budget` tokens (default: as many as there are) by their weights. These are as even as `max_repeats`
+    allows, the most passes over any source, or less even if `target_entropy` is given and lower. epoch counts the passes over a
     source, place in (0, 1] orders the whole mixture so that every stretch of it has the target weights. A source stops
     at the document that crosses its budget, and takes it if at least half of it is paid for or if it is the first. So no
     source vanishes, and one that gives several documents misses its budget by half a document at most. Documents without tokens are never used; a null source

@@ -41,30 +41,24 @@ def superminhash(hashes: np.ndarray, docs: np.ndarray, n_docs: int, size: int) -
     of its slots are taken. Ranks are kept in 32 bits, the step in the upper part.
     """
     signature = np.full(n_docs * size, np.iinfo(np.uint64).max, np.uint64)
-    open_slots = np.full(n_docs, size)
-    open_slots[np.bincount(docs, minlength=n_docs) == 0] = 0
     cells = max(1, PERMUTED_CELLS // size)
-    edges = np.searchsorted(docs, np.arange(n_docs + 1))
-    at = 0
-    while at < n_docs:  # a few documents at a time, so that their permutations stay small
-        to = max(at + 1, int(np.searchsorted(edges, edges[at] + cells, side="right")) - 1)
-        part, owner = hashes[edges[at] : edges[to]], docs[edges[at] : edges[to]]
-        order, step = None, 0
+    # some elements at a time, so that their permutations stay small; those of a long document come in several parts
+    for at in range(0, len(hashes), cells):
+        part, owner = hashes[at : at + cells], docs[at : at + cells]
+        low, high = owner[0], owner[-1] + 1
+        order = np.tile(np.arange(size, dtype=np.uint16), (len(part), 1))
+        step = 0
         while len(part) and step < size:
             random = mix(part + np.uint64((step + 1) * MULTIPLIER % 2**64))
             choice = step + ((random >> np.uint64(32)) * np.uint64(size - step) >> np.uint64(32)).astype(np.int64)
-            if order is None:
-                order = np.tile(np.arange(size, dtype=np.uint16), (len(part), 1))
             rows = np.arange(len(part))
             slot = order[rows, choice]
             order[rows, choice] = order[:, step]
             rank = np.uint64(step << 32) | (random & np.uint64(0xFFFFFFFF))
             np.minimum.at(signature, owner * size + slot, rank)
-            taken = signature[at * size : to * size].reshape(-1, size) < np.uint64((step + 1) << 32)
-            open_slots[at:to] = np.where(open_slots[at:to] > 0, size - taken.sum(1), 0)
-            more = open_slots[owner] > 0
+            taken = signature[low * size : high * size].reshape(-1, size) < np.uint64((step + 1) << 32)
+            more = ~taken.all(1)[owner - low]
             if not more.all():
                 part, owner, order = part[more], owner[more], order[more]
             step += 1
-        at = to
     return signature.reshape(n_docs, size)
