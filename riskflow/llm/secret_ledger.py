@@ -7,7 +7,7 @@ those documents. Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.llm.components import stored
@@ -32,7 +32,8 @@ RULES = {
 COUNTED = ("assign", "access", "hex")
 PLACEHOLDER = "[secret]"
 
-SPANS = "array<struct<start:int,rank:int,end:int>>"
+#: Code points in the parts from which a redacted text is put together.
+PART = 1024
 
 
 def version(rules: dict[str, tuple[str, int, int]] = RULES) -> Column:
@@ -41,26 +42,27 @@ def version(rules: dict[str, tuple[str, int, int]] = RULES) -> Column:
 
 
 def matches(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Spans of the leftmost matches that do not overlap, in code points: what lies between the matches gives positions."""
+    """The leftmost matches that do not overlap, in order: code points before each one and in it, and whether it counts."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    both = F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    counts = lambda match: F.length(F.regexp_extract(match, pattern, group)) >= least
+    sized = F.transform(F.slice(both, 1, F.size(found)), lambda x, place: F.struct(
+        F.lit(rank).alias("rank"), place.alias("place"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("length"), counts(x["match"]).alias("counts")))
+    return F.when(F.size(found) > 0, sized).otherwise(F.slice(sized, 1, 0))
 
-    def start(all_: Column, x: Column) -> Column:
-        return all_["at"] + F.length(x["gap"])
-
-    steps = F.aggregate(
-        F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda all_, x: F.when(x["match"].isNull(), all_).otherwise(
-            F.struct(
-                (start(all_, x) + F.length(x["match"])).alias("at"),
-                F.when(
-                    F.length(F.regexp_extract(x["match"], pattern, group)) >= least,
-                    F.concat(all_["spans"], F.array(F.struct(start(all_, x).alias("start"), F.lit(rank).alias("rank"), (start(all_, x) + F.length(x["match"])).alias("end")))),
-                ).otherwise(all_["spans"]).alias("spans"),
-            )
-        ),
-    )
-    return F.when(F.size(found) > 0, steps["spans"]).otherwise(F.array().cast(SPANS))
+
+def spans(texts: DataFrame, rules: dict[str, tuple[str, int, int]]) -> DataFrame:
+    """(blob, spans) for texts (blob, text), spans ordered by start, then kind. Repeated texts count once.
+
+    Positions are running totals over the matches of a text, so that thousands of secrets in one text take time in
+    proportion. Only sizes are shuffled, never texts.
+    """
+    found = F.concat(*(matches(F.col("text"), rank, *rule) for rank, rule in enumerate(rules.values())))
+    rows = texts.select("blob", F.explode_outer(found).alias("match")).select("blob", "match.*")
+    once = rows.repartition("blob").dropDuplicates(["blob", "rank", "place"])
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("blob", "rank").orderBy("place")).cast("int")
+    placed = once.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+    return placed.groupBy("blob").agg(F.sort_array(F.collect_list(F.when(F.col("counts"), F.struct("start", "rank", "end")))).alias("spans"))
 
 
 def addressed(docs: DataFrame) -> DataFrame:
@@ -80,8 +82,7 @@ def new_entries(docs: DataFrame, ledger: DataFrame | None = None, rules: dict[st
     if ledger is not None:
         unseen = unseen.join(ledger.where(F.col("version") == version(rules)), "blob", "left_anti")
     scanned = texts.join(unseen, ["blob", "key"]).select("blob", "text")
-    spans = F.array_sort(F.concat(*(matches(F.col("text"), rank, *rule) for rank, rule in enumerate(rules.values()))))
-    return scanned.select("blob", version(rules).alias("version"), spans.alias("spans")).dropDuplicates(["blob"])
+    return spans(scanned, rules).select("blob", version(rules).alias("version"), "spans")
 
 
 def known_entries(docs: DataFrame, ledger: DataFrame | None, rules: dict[str, tuple[str, int, int]]) -> DataFrame:
@@ -100,24 +101,38 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: dict[s
     return found.select("doc_id", "blob", named.alias("spans"))
 
 
+def clean_stretches(entries: DataFrame) -> DataFrame:
+    """(blob, stretches, rest): what lies before each covered stretch of a text, and where the last one ends."""
+    rows = entries.select("blob", F.explode("spans").alias("span")).select("blob", "span.*")
+    before = Window.partitionBy("blob").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    reached = rows.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
+    stretch = F.when(F.col("start") >= F.col("reached"), F.struct(F.col("reached").alias("start"), F.col("start").alias("end")))
+    return reached.groupBy("blob").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"), F.max("end").alias("rest"))
+
+
+def cut(parts: Column, start: Column, end: Column) -> Column:
+    """Code points start to end of a text given in parts of equal size, without a walk through all of the text."""
+    first, last = F.floor(start / PART).cast("int"), F.floor(end / PART).cast("int")
+    part = lambda i: F.coalesce(F.get(parts, i), F.lit(""))
+    across = F.concat(
+        F.substring(part(first), start % PART + 1, F.lit(PART)),
+        F.array_join(F.slice(parts, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+        F.substring(part(last), F.lit(1), end % PART),
+    )
+    return F.when(first == last, F.substring(part(first), start % PART + 1, end - start)).otherwise(across)
+
+
 def redact_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: dict[str, tuple[str, int, int]] = RULES) -> DataFrame:
     """The documents, all columns kept, with a placeholder for each stretch of text that secrets cover.
 
-    Texts without secrets stay as they are, nulls included.
+    Texts without secrets stay as they are, nulls included; an empty table gives an empty table. Time and memory grow
+    in proportion to a text and its secrets, however many it has.
     """
-    text, entries = F.col("doc.text"), known_entries(docs, ledger, rules).where(F.size("spans") > 0)
+    text, entries = F.col("doc.text"), clean_stretches(known_entries(docs, ledger, rules))
     packed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.sha2(F.coalesce(docs["text"].cast("string"), F.lit("")), 256).alias("blob"))
-    clean = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] < done["at"], done["out"])
-            .otherwise(F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(PLACEHOLDER)))
-            .alias("out"),
-        ),
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    redacted = F.when(F.col("spans").isNull(), text).otherwise(clean)
-    joined = packed.join(entries, "blob", "left")
+    parts = F.when(F.col("rest").isNotNull(), F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)))
+    joined = packed.join(entries, "blob", "left").withColumn("parts", parts)
+    kept = F.transform("stretches", lambda s: cut(F.col("parts"), s["start"], s["end"]))
+    clean = F.array_join(F.concat(kept, F.array(cut(F.col("parts"), F.col("rest"), F.length(text)))), PLACEHOLDER)
+    redacted = F.when(F.col("rest").isNull(), text).otherwise(clean)
     return joined.select(*((redacted if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns))
