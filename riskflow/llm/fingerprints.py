@@ -21,6 +21,8 @@ INVERSES = [pow(step, -1, BINS) for step in STEPS]
 TRIES = 8
 #: Stretches of doc_id in which neighbours are looked up; their number bounds the table of borders.
 STRETCH_ROWS, MOST_STRETCHES = 4096, 1 << 16
+#: Quantiles of doc_id that part the stretches, so that ids may be spread unevenly.
+QUANTILES = 512
 
 
 def bin_of(value: Column) -> Column:
@@ -74,6 +76,23 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return with_bins(texts, "text", "bins")
 
 
+def stretch_of(docs: DataFrame) -> Column:
+    """A number that rises with doc_id and has about STRETCH_ROWS rows for each value; rows without doc_id come first.
+
+    Quantiles cut the ids into sections of like numbers of rows, each of which is cut into stretches of equal length.
+    """
+    known = docs.agg(F.count("*").alias("n"), F.percentile_approx("doc_id", [i / QUANTILES for i in range(QUANTILES + 1)]).alias("ids")).first()
+    stretches = min(MOST_STRETCHES, -(-known.n // STRETCH_ROWS) or 1)
+    borders = sorted(set((known.ids or [0])[:: -(-QUANTILES // stretches)]))
+    parts = -(-stretches // len(borders))
+    lows, place = F.array(*map(F.lit, borders)).cast("array<long>"), F.col("doc_id")
+    section = F.greatest(F.size(F.filter(lows, lambda low: low <= place)) - 1, F.lit(0))
+    low, high = F.get(lows, section).cast("double"), F.get(lows, section + 1).cast("double")
+    part = F.floor((place.cast("double") - low) / F.greatest(high - low, F.lit(1.0)) * parts)
+    inside = F.least(F.greatest(F.coalesce(part, F.lit(0)), F.lit(0)), F.lit(parts - 1))
+    return (section * parts + inside).cast("int")
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """Each document of `fingerprints` with next_text and next_bins of the following one; the last is followed by the first.
 
@@ -82,11 +101,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     """
     place = F.coalesce("doc_id", F.lit(-(1 << 63)))
     rows = docs.withColumn("place", place).withColumn("tie", F.xxhash64("doc_id", "text"))
-    known = docs.agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    stretches = min(MOST_STRETCHES, -(-known.n // STRETCH_ROWS) or 1)
-    low, high = float(known.low or 0), float(known.high or 0)
-    share = (F.coalesce(F.col("doc_id").cast("double"), F.lit(low)) - low) / max(high - low, 1.0)
-    rows = rows.withColumn("stretch", F.least(F.floor(share * stretches), F.lit(stretches - 1)).cast("int"))
+    rows = rows.withColumn("stretch", stretch_of(docs))
     firsts = rows.groupBy("stretch").agg(F.min(F.struct("place", "tie")).alias("first"))
     everywhere = Window.orderBy("stretch")
     before = F.coalesce(F.lag("stretch").over(everywhere), F.max("stretch").over(Window.partitionBy()))
