@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
+#: The two largest primes below 2**32: products of residues fit into 64 bits, and so do both residues of a hash.
+PRIMES = (np.uint64(2**32 - 5), np.uint64(2**32 - 17))
 SPACES = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
@@ -26,32 +28,48 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def power_table(factor: int, prime: np.uint64, size: int) -> np.ndarray:
+    """The first powers of a factor modulo a prime."""
+    table = np.ones(1, np.uint64)
+    while len(table) < size:
+        table = np.concatenate([table, table * np.uint64(pow(factor, len(table), int(prime))) % prime])
+    return table[:size].astype(np.uint32)
+
+
 class Powers:
-    """Powers of an odd multiplier and of its inverse modulo 2**64, extended as longer blocks arrive."""
+    """Powers of a multiplier and of its inverse modulo each of PRIMES, extended as longer blocks arrive."""
 
     def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
+        self.up = self.down = [np.ones(1, np.uint32) for _ in PRIMES]
 
     def to(self, n: int) -> Powers:
-        if len(self.up) < n:
+        if len(self.up[0]) < n:
             size = max(n, BLOCK_BYTES + 1)
-            for name, factor in (("up", MULTIPLIER), ("down", pow(MULTIPLIER, -1, 2**64))):
-                steps = np.full(size, factor, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
+            self.up = [power_table(MULTIPLIER, prime, size) for prime in PRIMES]
+            self.down = [power_table(pow(MULTIPLIER, -1, int(prime)), prime, size) for prime in PRIMES]
         return self
 
 
 class Rolling:
-    """Hashes of arbitrary slices of a sequence from one running sum; equal slices hash alike wherever they start."""
+    """Hashes of arbitrary slices of a sequence from running sums; equal slices hash alike wherever they start."""
 
     def __init__(self, values: np.ndarray, powers: Powers) -> None:
         self.powers = powers.to(len(values) + 1)
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * self.powers.up[: len(values)], out=self.sums[1:])
+        self.sums = [np.zeros(len(values) + 1, np.uint32) for _ in PRIMES]
+        for sums, up, prime in zip(self.sums, self.powers.up, PRIMES):
+            terms = values % prime
+            terms *= up[: len(values)]
+            terms %= prime
+            np.cumsum(terms, out=terms)
+            terms %= prime
+            sums[1:] = terms
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.powers.down[starts] + (ends - starts).astype(np.uint64))
+        low, high = (
+            (sums[ends] + prime - sums[starts]) % prime * down[starts] % prime
+            for sums, down, prime in zip(self.sums, self.powers.down, PRIMES)
+        )
+        return mix((low | high << np.uint64(32)) + (ends - starts).astype(np.uint64))
 
 
 @dataclass
