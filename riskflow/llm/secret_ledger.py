@@ -32,6 +32,7 @@ RULES = {
 COUNTED = ("assign", "access", "hex")
 PLACEHOLDER = "[secret]"
 
+SIZES = "array<struct<rank:int,place:int,gap:int,length:int,counts:boolean>>"
 #: Code points in the parts from which a redacted text is put together.
 PART = 1024
 
@@ -41,14 +42,13 @@ def version(rules: dict[str, tuple[str, int, int]] = RULES) -> Column:
     return F.sha2(F.lit(repr(sorted(rules.items()))), 256)
 
 
-def matches(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
-    """The leftmost matches that do not overlap, in order: code points before each one and in it, and whether it counts."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def sizes(text: Column, found: Column, rank: int, pattern: str, group: int, least: int) -> Column:
+    """For the leftmost matches that do not overlap: code points before each one and in it, and whether it counts."""
     both = F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
     counts = lambda match: F.length(F.regexp_extract(match, pattern, group)) >= least
     sized = F.transform(F.slice(both, 1, F.size(found)), lambda x, place: F.struct(
         F.lit(rank).alias("rank"), place.alias("place"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("length"), counts(x["match"]).alias("counts")))
-    return F.when(F.size(found) > 0, sized).otherwise(F.slice(sized, 1, 0))
+    return F.when(F.size(found) > 0, sized).otherwise(F.array().cast(SIZES))
 
 
 def spans(texts: DataFrame, rules: dict[str, tuple[str, int, int]]) -> DataFrame:
@@ -57,8 +57,9 @@ def spans(texts: DataFrame, rules: dict[str, tuple[str, int, int]]) -> DataFrame
     Positions are running totals over the matches of a text, so that thousands of secrets in one text take time in
     proportion. Only sizes are shuffled, never texts.
     """
-    found = F.concat(*(matches(F.col("text"), rank, *rule) for rank, rule in enumerate(rules.values())))
-    rows = texts.select("blob", F.explode_outer(found).alias("match")).select("blob", "match.*")
+    found = texts.select("*", *(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias(kind) for kind, (pattern, *_) in rules.items()))
+    every = F.concat(*(sizes(F.col("text"), F.col(kind), rank, *rule) for rank, (kind, rule) in enumerate(rules.items())))
+    rows = found.select("blob", F.explode_outer(every).alias("match")).select("blob", "match.*")
     once = rows.repartition("blob").dropDuplicates(["blob", "rank", "place"])
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("blob", "rank").orderBy("place")).cast("int")
     placed = once.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
