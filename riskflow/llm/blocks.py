@@ -18,7 +18,8 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 #: The two largest primes below 2**32: products of residues fit into 64 bits, and so do both residues of a hash.
 PRIMES = (np.uint64(2**32 - 5), np.uint64(2**32 - 17))
 SPACES = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
-CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+#: A number below both primes for each byte.
+CODES = np.random.default_rng(7).integers(1, PRIMES[1], 256, dtype=np.uint32)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -51,13 +52,16 @@ class Powers:
 
 
 class Rolling:
-    """Hashes of arbitrary slices of a sequence from running sums; equal slices hash alike wherever they start."""
+    """Hashes of arbitrary slices of a sequence from running sums; equal slices hash alike wherever they start.
+
+    Values of 32 bits have to be below PRIMES; those of 64 bits may be any.
+    """
 
     def __init__(self, values: np.ndarray, powers: Powers) -> None:
         self.powers = powers.to(len(values) + 1)
         self.sums = [np.zeros(len(values) + 1, np.uint32) for _ in PRIMES]
         for sums, up, prime in zip(self.sums, self.powers.up, PRIMES):
-            terms = values % prime
+            terms = values.astype(np.uint64) if values.dtype == np.uint32 else values % prime
             terms *= up[: len(values)]
             terms %= prime
             np.cumsum(terms, out=terms)
