@@ -18,7 +18,6 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 #: The two largest primes below 2**32: products of residues fit into 64 bits, and so do both residues of a hash.
 PRIMES = (np.uint64(2**32 - 5), np.uint64(2**32 - 17))
 SPACES = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
-#: A number below both primes for each byte.
 CODES = np.random.default_rng(7).integers(1, PRIMES[1], 256, dtype=np.uint32)
 
 
@@ -31,10 +30,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def power_table(factor: int, prime: np.uint64, size: int) -> np.ndarray:
     """The first powers of a factor modulo a prime."""
-    table = np.ones(1, np.uint64)
-    while len(table) < size:
-        table = np.concatenate([table, table * np.uint64(pow(factor, len(table), int(prime))) % prime])
-    return table[:size].astype(np.uint32)
+    table, known = np.ones(size, np.uint32), 1
+    while known < size:
+        more = min(known, size - known, BLOCK_BYTES // 8)
+        table[known : known + more] = table[:more] * np.uint64(pow(factor, known, int(prime))) % prime
+        known += more
+    return table
 
 
 class Powers:
@@ -52,28 +53,33 @@ class Powers:
 
 
 class Rolling:
-    """Hashes of arbitrary slices of a sequence from running sums; equal slices hash alike wherever they start.
-
-    Values of 32 bits have to be below PRIMES; those of 64 bits may be any.
-    """
+    """Hashes of arbitrary slices of a sequence from running sums; equal slices hash alike wherever they start."""
 
     def __init__(self, values: np.ndarray, powers: Powers) -> None:
         self.powers = powers.to(len(values) + 1)
         self.sums = [np.zeros(len(values) + 1, np.uint32) for _ in PRIMES]
         for sums, up, prime in zip(self.sums, self.powers.up, PRIMES):
-            terms = values.astype(np.uint64) if values.dtype == np.uint32 else values % prime
-            terms *= up[: len(values)]
-            terms %= prime
-            np.cumsum(terms, out=terms)
-            terms %= prime
-            sums[1:] = terms
+            # a piece at a time, so that sums of 64 bits are never held for all of a long text
+            for at in range(0, len(values), BLOCK_BYTES // 8):
+                terms = values[at : at + BLOCK_BYTES // 8].astype(np.uint64) % prime
+                terms *= up[at : at + len(terms)]
+                terms %= prime
+                terms[0] += sums[at]
+                sums[at + 1 : at + 1 + len(terms)] = np.cumsum(terms) % prime
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        low, high = (
-            (sums[ends] + prime - sums[starts]) % prime * down[starts] % prime
-            for sums, down, prime in zip(self.sums, self.powers.down, PRIMES)
-        )
-        return mix((low | high << np.uint64(32)) + (ends - starts).astype(np.uint64))
+        both = np.zeros(len(starts), np.uint64)
+        for sums, down, prime in zip(self.sums, self.powers.down, PRIMES):
+            part = sums[ends] + prime
+            part -= sums[starts]
+            part %= prime
+            part *= down[starts]
+            part %= prime
+            both <<= np.uint64(32)
+            both |= part
+        del part
+        both += (ends - starts).astype(np.uint64)
+        return mix(both)
 
 
 @dataclass
