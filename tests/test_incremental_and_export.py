@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskflow.functions.alerts import stable_id
-from riskflow.plans import jobs
+from riskflow.plans import incremental, jobs
 from riskflow.sources import decode, tables
 from riskflow.streaming import jobs as streams
+from tests.builders import SAO_PAULO, TOKYO, Events
 
 CUT = jobs.INCREMENTAL_CUTOFF_MS
 
@@ -108,6 +109,16 @@ def test_incremental_travel_matches_brute_force(spark, folder):
     assert rows and got == _ids(spark, rows)
 
 
+def test_first_login_of_a_run_pairs_with_the_saved_one(spark):
+    # made-up logins: both users are in Tokyo an hour after Sao Paulo, in the first run and in the second
+    hour = 3_600_000
+    before = Events().auth_event("u1", 0).auth_event("u2", 0).auth_event("u2", hour, where=TOKYO)
+    after = Events().auth_event("u1", hour, where=TOKYO).auth_event("u1", 2 * hour, where=SAO_PAULO).auth_event("new", hour)
+    saved = incremental.last_login(before.frames(spark)[1])
+    alerts = incremental.resume_faraway_login(after.frames(spark)[1], saved).collect()
+    assert sorted((r.user_id, r.timestamp) for r in alerts) == sorted((user, at) for _, user, _, _, _, _, _, at, *_ in after.auth[:2])
+
+
 def test_ingest_events_round_trip(spark, folder):
     records = jobs.ingest_events(spark, folder)
     raw = records.selectExpr("topic", "key", "value", "0 AS partition", "monotonically_increasing_id() AS offset",
