@@ -12,7 +12,7 @@ from riskflow.functions.alerts import stable_id
 from riskflow.plans import incremental, jobs
 from riskflow.sources import decode, tables
 from riskflow.streaming import jobs as streams
-from tests.builders import SAO_PAULO, TOKYO, Events
+from tests.builders import SAO_PAULO, T0, TOKYO, Events
 
 CUT = jobs.INCREMENTAL_CUTOFF_MS
 
@@ -119,6 +119,16 @@ def test_first_login_of_a_run_pairs_with_the_saved_one(spark):
     assert sorted((r.user_id, r.timestamp) for r in alerts) == sorted((user, at) for _, user, _, _, _, _, _, at, *_ in after.auth[:2])
 
 
+def test_travel_in_two_runs_without_state_or_coordinates(spark, tmp_path):
+    # made-up logins, one of them without a place, that arrive in the second run, in both or in the first
+    hour = 3_600_000
+    ev = Events().auth_event("u1", 0).auth_event("u1", hour, where=TOKYO).auth_event("u2", 0, where=None).auth_event("u2", hour, where=TOKYO)
+    auth = ev.frames(spark)[1].withColumn("record_time", F.timestamp_millis("timestamp"))
+    for name, cutoff in (("later", 0), ("split", T0 + hour), ("earlier", T0 + 2 * hour)):
+        alerts = incremental.incremental_faraway_login(spark, auth, cutoff, str(tmp_path / name)).collect()
+        assert [(r.user_id, r.timestamp) for r in alerts] == [("u1", T0 + hour)], name
+
+
 def test_ingest_events_round_trip(spark, folder):
     records = jobs.ingest_events(spark, folder)
     raw = records.selectExpr("topic", "key", "value", "0 AS partition", "monotonically_increasing_id() AS offset",
