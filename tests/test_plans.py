@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from riskflow.plans import detectors
+from riskflow.plans import detectors, evidence
 from riskflow.sources import profiles, tables
+from tests import builders
 
 
 def plan_of(df) -> str:
@@ -71,3 +72,19 @@ def test_big_windows_are_bucketed(plans, name):
         if "bucket" in partition:
             continue
         assert order.startswith("_scan_bucket") and "," not in order, spec
+
+
+def test_records_of_windows_are_not_shuffled_again(spark):
+    """A window's records are many times its transactions, so copies go before the join and its result stays in place."""
+    ev = builders.Events()
+    for minute in range(6):  # made-up payments in overlapping windows, one of them delivered twice
+        ev.pay("u1", minute * 60_000, 600.0)
+    ev.tx.append(ev.tx[2])
+    ev.auth_event("u1", 0)
+    found = evidence.alert_evidence(*ev.frames(spark), builders.profiles(spark, ["u1"]))
+    assert re.search(r"AdaptiveSparkPlan.*\n\+- Union", plan_of(found))
+    rows = [(r.alert_type, r.alert_timestamp - builders.T0, r.offset) for r in found.collect()]
+    assert len(set(rows)) == len(rows)
+    # the copy counts in its windows: from the third payment on each is the last of a draining one
+    drained = {(kind, at // 60_000, offset - 1) for kind, at, offset in rows if kind == "EMPTYING_ACCOUNT"}
+    assert drained == {("EMPTYING_ACCOUNT", last, i) for last in range(2, 6) for i in range(last + 1)}
