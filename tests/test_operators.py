@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskflow.operators.scan import busy_keys, prefix_scan
 from riskflow.operators.sequences import asof_auth_state, consecutive_logins
-from riskflow.operators.windows import sliding_windows
+from riskflow.operators.windows import sliding_windows, window_tasks
 from riskflow.schemas import AUTH_SCHEMA, TRANSACTION_SCHEMA
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -114,3 +114,13 @@ def test_consecutive_logins_match_brute_force(spark, auths, busy_rows):
         for p, c in zip([None] + seq[:-1], seq):
             want[c[0]] = None if p is None else p[0]
     assert got == want
+
+
+def test_window_tasks_follow_the_rows(spark):
+    assert [window_tasks(spark.range(rows), 10) for rows in (10, 1000, 10_000)] == [None, 100, 1000]
+    tx = spark.range(250_000).selectExpr("concat('u', id % 50000) AS user_id", "id AS timestamp", "id AS offset", "'a' AS account_id", "1.0D AS amount")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert sliding_windows(tx, 10).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
