@@ -1,8 +1,7 @@
 """The rules and dashboard reports as Structured Streaming queries.
 
 Stateless rules reuse the batch functions unchanged on streaming DataFrames.
-The three ordered rules (takeover, impossible travel, account emptying) keep
-per-user state with ``applyInPandasWithState``: the processors emit facts
-(as-of state, login pairs, window totals) and the batch column expressions
-apply thresholds and build the alerts.
+The three rules that remember something of each user (takeover, impossible
+travel, account emptying) judge each micro-batch with the batch operators and
+with what earlier ones saved beside the checkpoint, see ``user_state``.
 """
