@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from riskflow.plans import detectors
 from riskflow.schemas import ALERT_COLUMNS
 from riskflow.session import run_folder
-from riskflow.settings import UNKNOWN_DEVICE
+from riskflow.settings import BURST_WINDOW_MS, EMPTYING_WINDOW_MS, LOGIN, PASSWORD_CHANGE_EVENT, UNKNOWN_DEVICE
 
 CONTENT = [c for c in ALERT_COLUMNS if c != "alert_id"]
 
+# A window that ends at some time or later has no record from longer before, nor one that tells where it starts.
+REACH_MS = max(BURST_WINDOW_MS, EMPTYING_WINDOW_MS) + 1
+
 
 def arrival_date(record_time: str = "record_time") -> Column:
     """UTC date on which a record reached its topic, whatever the session's time zone."""
@@ -33,32 +36,52 @@ def surplus(raised: DataFrame, held: DataFrame) -> DataFrame:
     return added.filter("added > 0").select(*ALERT_COLUMNS, F.explode(F.sequence(F.lit(1), "added")).alias("copy")).drop("copy")
 
 
-def nightly_run(tx: DataFrame, auth: DataFrame, profiles: DataFrame, day: date, path: str) -> None:
+def nightly_run(tx: DataFrame, auth: DataFrame, profiles: DataFrame, day: date, path: str, resumed: bool = False) -> None:
     """Append to the alert table at ``path`` what the rules raise by the end of ``day`` and the table lacks.
 
     Every rule looks at one user at a time, so only users with records that
     arrived that day are scored again; others can't raise anything new, and
     neither their history nor their stored alerts go further than the scan.
 
+    ``resumed`` says that the table has the alerts of all that arrived on
+    earlier days.  A record changes no alert from before its own time, so a
+    user is then scored only from their earliest new record on, with the last
+    login and password change before it.  The work of a run thus follows the
+    records of its day, not the length of the history.
+
     ``profiles`` are those at the end of the day. An auth event is judged for
     unknown devices only on the day that it arrived. Stored alerts are never
     changed or removed, and a repeated run adds nothing.
     """
-    spark, today = tx.sparkSession, arrival_date() == F.lit(day)
-    active = run_folder(spark, "active_users")
-    tx.where(today).select("user_id").union(auth.where(today).select("user_id")).distinct().write.parquet(active)
-    # a saved table: Spark knows its size, and broadcasts it if it is small
-    users = spark.read.parquet(active).withColumnRenamed("user_id", "active")
-
-    def of_active_users(rows: DataFrame) -> DataFrame:
-        return rows.join(users, F.col("user_id").eqNullSafe(F.col("active")), "left_semi")
-
-    arrived = arrival_date() <= F.lit(day)
-    events = of_active_users(auth.filter(arrived))
-    raised = detectors.all_alerts(of_active_users(tx.filter(arrived)), events, profiles, device_events=auth.filter(today))
+    spark, at, today, arrived = tx.sparkSession, F.col("timestamp"), arrival_date() == F.lit(day), arrival_date() <= F.lit(day)
+    midnight = (day - date(1970, 1, 1)).days * 86_400_000
+
+    def saved(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        folder = run_folder(spark, name)
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    new = tx.where(today).select("user_id", "timestamp").union(auth.where(today).select("user_id", "timestamp"))
+    since = new.groupBy(F.col("user_id").alias("active")).agg(F.min(F.when(F.lit(resumed), at)).alias("since"))
+    # a saved table: Spark knows the size of its parts, and broadcasts the few users with records from before the day
+    users = saved(since.withColumn("late", F.coalesce(F.col("since") < midnight, F.lit(True)).cast("int")), "active_users", "late")
+
+    def of_active_users(rows: DataFrame, when: Column, who: DataFrame = users) -> DataFrame:
+        return rows.join(who, F.col("user_id").eqNullSafe(F.col("active")) & when, "left_semi")
+
+    def recent(rows: DataFrame, reach: int = 0) -> DataFrame:
+        """Rows from ``reach`` milliseconds before a user's earliest new record on; old rows are only joined to late users."""
+        when, old = F.col("since").isNull() | (at >= F.col("since") - reach), at < midnight - reach
+        return of_active_users(rows.where(~old), when).unionByName(of_active_users(rows.where(old), when, users.where("late = 1")))
+
+    known = auth.where(arrived)
+    before = of_active_users(known.where(F.col("event_type").isin(LOGIN, PASSWORD_CHANGE_EVENT)), at < F.col("since") - REACH_MS)
+    last = before.groupBy("user_id", "event_type").agg(F.max_by(F.struct(*auth.columns), F.struct("timestamp", "offset")).alias("r")).select("r.*")
+    payments, events = saved(recent(tx.where(arrived), REACH_MS), "payments"), saved(recent(known, REACH_MS).unionByName(last), "events")
+    raised = of_active_users(detectors.all_alerts(payments, events, profiles, device_events=auth.where(today)), F.col("since").isNull() | (at >= F.col("since")))
     try:
         table = spark.read.parquet(path)
-        held = of_active_users(table.filter(~F.col("alert_type").eqNullSafe(UNKNOWN_DEVICE) | (F.col("run_date") == F.lit(day))))
+        held = recent(table.filter(~F.col("alert_type").eqNullSafe(UNKNOWN_DEVICE) | (F.col("run_date") == F.lit(day))))
     except AnalysisException:  # the first run starts the table
         held = raised.limit(0)
     surplus(raised, held).withColumn("run_date", F.lit(day)).write.mode("append").parquet(path)

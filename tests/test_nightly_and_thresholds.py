@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskflow.plans import detectors, jobs, nightly
 from riskflow.schemas import ALERT_COLUMNS, AUTH_SCHEMA, CLIENT_SCHEMA, TRANSACTION_SCHEMA
 from riskflow.sources import profiles, tables
+from tests.builders import SAO_PAULO, TOKYO
 
 
 def content(rows):
@@ -65,3 +66,17 @@ def test_a_run_leaves_users_without_new_records_alone(spark, tmp_path):
         assert Counter(r.timestamp for r in spark.read.parquet(path).collect()) == {2000: 1, 3000: 1, 4000: 1}
     nightly.nightly_run(tx, auth, known, date(2024, 5, 20), path)
     assert {r.timestamp for r in spark.read.parquet(path).collect()} == {1000, 2000, 3000, 4000}
+
+
+def test_a_resumed_run_goes_on_from_earlier_logins(spark, tmp_path):
+    hour, midnight = 3_600_000, 1716249600000  # of 2024-05-21
+    arrived = lambda at: datetime(2024, 5, 21 if at > 0 else 20, 12)
+    pay = lambda i, at, amount: (f"t{i}", "acc", "u", "PIX", amount, "d", "ip", None, midnight + at * hour, 0, i, arrived(at))
+    event = lambda i, at, kind, where: (f"a{i}", "u", kind, "d", "ip", *where, midnight + at * hour, [], None, 0, i, arrived(at))
+    # invented events: the new payment and the new login are only suspicious after those of the evening before
+    tx = spark.createDataFrame([pay(1, -5, 90000.0), pay(2, 6, 6000.0)], TRANSACTION_SCHEMA)
+    auth = spark.createDataFrame([event(1, -4, "login", SAO_PAULO), event(2, -3, "password_change", SAO_PAULO), event(3, 7, "login", TOKYO)], AUTH_SCHEMA)
+    known, path = spark.createDataFrame([], CLIENT_SCHEMA), str(tmp_path / "alerts")
+    for _ in range(2):
+        nightly.nightly_run(tx, auth, known, date(2024, 5, 21), path, resumed=True)
+        assert Counter(r.alert_type for r in spark.read.parquet(path).collect()) == {"ACCOUNT_TAKEOVER": 1, "FARAWAY_LOGIN": 1}
