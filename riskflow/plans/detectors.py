nightly_alert_runs: store records by day of arrival

Symptom: A replay of many days read the whole history of payments and auth events again for each day.
Evidence: Over 171,000 records of 15 days, Spark read 11.14 million rows: three scans of the payments and five of the auth events a day.
Fix: Store the records once by day of arrival, with only the columns that the rules use. A run opens the days it needs and skips rows older than its latest-arriving users need.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3582 -> 2714 s, shuffle 5.98 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 41.38 -> 11.87 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 195 -> 268 MB; at 6 GB of input CPU 14140 -> 11380 s, shuffle 143.55 -> 58.03 GB, spill 0.32 -> 0.01 GB, read 249.49 -> 72.85 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 1242 -> 873 MB; with hot keys, at 1 GB of input CPU 3898 -> 3185 s, shuffle 6.71 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 44.23 -> 12.58 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 218 -> 268 MB.

@@ -21,6 +21,10 @@ from riskflow.operators.sequences import asof_auth_state, consecutive_logins
 from riskflow.operators.travel import travel_legs
 from riskflow.operators.windows import sliding_windows, tumbling_count
 
+# All that the rules read of transactions and of auth events.
+TX_COLUMNS = ("transaction_id", "account_id", "user_id", "amount", "device_id", "ip_address", "timestamp", "partition", "offset")
+AUTH_COLUMNS = ("event_id", "user_id", "event_type", "device_id", "latitude", "longitude", "timestamp", "partition", "offset")
+
 
 def detect_high_amount(tx: DataFrame, limit: float = S.HIGH_AMOUNT_LIMIT) -> DataFrame:
     """One HIGH alert per transaction with ``amount > limit``."""

@@ -117,8 +117,9 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def nightly_alert_runs(spark: SparkSession, folder: str, alert_table: str | None = None) -> DataFrame:
     """One run per day of arrivals, each appending its new alerts to ``alert_table`` (by default a new table)."""
     tx, auth, changes = _tx(spark, folder), _auth(spark, folder), tables.profile_changelog(spark, folder)
+    tx, auth = nightly.by_arrival_day(tx, detectors.TX_COLUMNS), nightly.by_arrival_day(auth, detectors.AUTH_COLUMNS)
     path = alert_table or run_folder(spark, "nightly_alert_runs")
-    days = tx.select(nightly.arrival_date().alias("day")).union(auth.select(nightly.arrival_date())).distinct()
+    days = tx.select(F.col(nightly.ARRIVAL_DAY).alias("day")).union(auth.select(nightly.ARRIVAL_DAY)).distinct()
     for n, (day,) in enumerate(days.filter("day IS NOT NULL").orderBy("day").toLocalIterator()):
         known = profiles.current_profiles(changes.filter(nightly.arrival_date() <= F.lit(day)))
         nightly.nightly_run(tx, auth, _saved(spark, "nightly_profiles", known), day, path, resumed=n > 0)

@@ -15,6 +15,9 @@ from riskflow.settings import BURST_WINDOW_MS, EMPTYING_WINDOW_MS, LOGIN, PASSWO
 
 CONTENT = [c for c in ALERT_COLUMNS if c != "alert_id"]
 
+# Column with the day of arrival, for tables that are stored by it.
+ARRIVAL_DAY = "arrival_day"
+
 # A window that ends at some time or later has no record from longer before, nor one that tells where it starts.
 REACH_MS = max(BURST_WINDOW_MS, EMPTYING_WINDOW_MS) + 1
 
@@ -24,6 +27,22 @@ def arrival_date(record_time: str = "record_time") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(record_time) / 86400).cast("int"))
 
 
+def saved(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def with_arrival_day(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """These columns of the records and the day of arrival, which tables stored ``by_arrival_day`` have already."""
+    return rows.select(*columns, ARRIVAL_DAY if ARRIVAL_DAY in rows.columns else arrival_date().alias(ARRIVAL_DAY))
+
+
+def by_arrival_day(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The records stored by day of arrival: runs over them read only the days, and the times within a day, that they need."""
+    return saved(with_arrival_day(rows, columns), "records_by_day", ARRIVAL_DAY)
+
+
 def surplus(raised: DataFrame, held: DataFrame) -> DataFrame:
     """Alerts in ``raised`` beyond those in ``held``, copies counted; alerts agree if all columns but the id do."""
     both = raised.select(*ALERT_COLUMNS, F.lit(1).alias("side")).unionByName(held.select(*ALERT_COLUMNS, F.lit(0).alias("side")))
@@ -52,19 +71,22 @@ def nightly_run(tx: DataFrame, auth: DataFrame, profiles: DataFrame, day: date,
     ``profiles`` are those at the end of the day. An auth event is judged for
     unknown devices only on the day that it arrived. Stored alerts are never
     changed or removed, and a repeated run adds nothing.
+
+    For runs over many days, ``tx`` and ``auth`` are best stored
+    ``by_arrival_day``.
     """
-    spark, at, today, arrived = tx.sparkSession, F.col("timestamp"), arrival_date() == F.lit(day), arrival_date() <= F.lit(day)
+    spark, at = tx.sparkSession, F.col("timestamp")
     midnight = (day - date(1970, 1, 1)).days * 86_400_000
+    tx, auth = with_arrival_day(tx, detectors.TX_COLUMNS), with_arrival_day(auth, detectors.AUTH_COLUMNS)
+    today, arrived = F.col(ARRIVAL_DAY) == F.lit(day), F.col(ARRIVAL_DAY) <= F.lit(day)
+    known_tx, known_auth, new_auth = tx.where(arrived).drop(ARRIVAL_DAY), auth.where(arrived).drop(ARRIVAL_DAY), auth.where(today).drop(ARRIVAL_DAY)
 
-    def saved(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
-        folder = run_folder(spark, name)
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        return spark.read.schema(rows.schema).parquet(folder)
-
-    new = tx.where(today).select("user_id", "timestamp").union(auth.where(today).select("user_id", "timestamp"))
+    new = tx.where(today).select("user_id", "timestamp").union(new_auth.select("user_id", "timestamp"))
     since = new.groupBy(F.col("user_id").alias("active")).agg(F.min(F.when(F.lit(resumed), at)).alias("since"))
     # a saved table: Spark knows the size of its parts, and broadcasts the few users with records from before the day
     users = saved(since.withColumn("late", F.coalesce(F.col("since") < midnight, F.lit(True)).cast("int")), "active_users", "late")
+    late = users.where("late = 1")
+    oldest, unbounded = late.agg(F.min("since"), F.count_if(F.col("since").isNull())).first()
 
     def of_active_users(rows: DataFrame, when: Column, who: DataFrame = users) -> DataFrame:
         return rows.join(who, F.col("user_id").eqNullSafe(F.col("active")) & when, "left_semi")
@@ -72,13 +94,17 @@ def nightly_run(tx: DataFrame, auth: DataFrame, profiles: DataFrame, day: date,
     def recent(rows: DataFrame, reach: int = 0) -> DataFrame:
         """Rows from ``reach`` milliseconds before a user's earliest new record on; old rows are only joined to late users."""
         when, old = F.col("since").isNull() | (at >= F.col("since") - reach), at < midnight - reach
-        return of_active_users(rows.where(~old), when).unionByName(of_active_users(rows.where(old), when, users.where("late = 1")))
-
-    known = auth.where(arrived)
-    before = of_active_users(known.where(F.col("event_type").isin(LOGIN, PASSWORD_CHANGE_EVENT)), at < F.col("since") - REACH_MS)
-    last = before.groupBy("user_id", "event_type").agg(F.max_by(F.struct(*auth.columns), F.struct("timestamp", "offset")).alias("r")).select("r.*")
-    payments, events = saved(recent(tx.where(arrived), REACH_MS), "payments"), saved(recent(known, REACH_MS).unionByName(last), "events")
-    raised = of_active_users(detectors.all_alerts(payments, events, profiles, device_events=auth.where(today)), F.col("since").isNull() | (at >= F.col("since")))
+        new_rows = of_active_users(rows.where(~old), when)
+        if not unbounded and oldest is None:  # nobody is late
+            return new_rows
+        if not unbounded:  # a limit for the scan, which skips what is older than any late user needs
+            old = old & (at >= oldest - reach)
+        return new_rows.unionByName(of_active_users(rows.where(old), when, late))
+
+    before = of_active_users(known_auth.where(F.col("event_type").isin(LOGIN, PASSWORD_CHANGE_EVENT)), at < F.col("since") - REACH_MS)
+    last = before.groupBy("user_id", "event_type").agg(F.max_by(F.struct(*known_auth.columns), F.struct("timestamp", "offset")).alias("r")).select("r.*")
+    payments, events = saved(recent(known_tx, REACH_MS), "payments"), saved(recent(known_auth, REACH_MS).unionByName(last), "events")
+    raised = of_active_users(detectors.all_alerts(payments, events, profiles, device_events=new_auth), F.col("since").isNull() | (at >= F.col("since")))
     try:
         table = spark.read.parquet(path)
         held = recent(table.filter(~F.col("alert_type").eqNullSafe(UNKNOWN_DEVICE) | (F.col("run_date") == F.lit(day))))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskflow.plans import detectors, jobs, nightly
-from riskflow.schemas import ALERT_COLUMNS, AUTH_SCHEMA, CLIENT_SCHEMA, TRANSACTION_SCHEMA
+from riskflow.schemas import ALERT_COLUMNS, AUTH_SCHEMA, CLIENT_SCHEMA, PROFILE_CHANGELOG_SCHEMA, TRANSACTION_SCHEMA
 from riskflow.sources import profiles, tables
 from tests.builders import SAO_PAULO, TOKYO
 
@@ -80,3 +80,38 @@ def test_a_resumed_run_goes_on_from_earlier_logins(spark, tmp_path):
     for _ in range(2):
         nightly.nightly_run(tx, auth, known, date(2024, 5, 21), path, resumed=True)
         assert Counter(r.alert_type for r in spark.read.parquet(path).collect()) == {"ACCOUNT_TAKEOVER": 1, "FARAWAY_LOGIN": 1}
+
+
+def test_runs_read_the_days_that_they_need_from_records_stored_by_day(spark, tmp_path, monkeypatch):
+    hour, midnight = 3_600_000, 1716249600000  # of 2024-05-21
+    arrived = lambda day: day and datetime(2024, 5, day, 12)
+    pay = lambda i, user, day, at, amount: (f"t{i}", "acc", user, "PIX", amount, "d", "ip", None, at, 0, i, arrived(day))
+    event = lambda i, user, day, at, kind, where=SAO_PAULO: (f"a{i}", user, kind, "d", "ip", *where, at, [], None, 0, i, arrived(day))
+    # invented records: late ones, repeated ones, and some without a user, a time or a day of arrival
+    payments = [
+        pay(1, "ana", 20, midnight - 5 * hour, 90000.0), pay(2, "ana", 21, midnight + hour, 6000.0), pay(2, "ana", 21, midnight + hour, 6000.0),
+        pay(3, "bia", 20, midnight - 6 * hour, 70000.0), pay(4, "bia", 21, midnight - 8 * hour, 80000.0), pay(5, None, 22, midnight + 30 * hour, 60000.0),
+        pay(6, "caio", 20, None, 60000.0), pay(7, "caio", 22, None, 65000.0), pay(8, "caio", None, midnight, 75000.0),
+    ]
+    events = [
+        event(1, "ana", 20, midnight - 4 * hour, "login"), event(2, "ana", 20, midnight - 3 * hour, "password_change"), event(3, "ana", 22, midnight + 25 * hour, "login", TOKYO),
+        event(4, "ana", 22, midnight + 24 * hour, "login"), event(5, None, 21, midnight, "password_change"), event(6, "caio", 22, None, "password_change"),
+    ]
+    tx, auth = spark.createDataFrame(payments, TRANSACTION_SCHEMA), spark.createDataFrame(events, AUTH_SCHEMA)
+    changelog = spark.createDataFrame([], PROFILE_CHANGELOG_SCHEMA)
+    for name, rows in ((tables.TRANSACTIONS, tx), (tables.AUTH_EVENTS, auth), (tables.PROFILE_CHANGELOG, changelog)):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    plain, stored, run = str(tmp_path / "plain"), str(tmp_path / "stored"), nightly.nightly_run
+    for day in (20, 21, 22):
+        run(tx, auth, spark.createDataFrame([], CLIENT_SCHEMA), date(2024, 5, day), plain, resumed=day > 20)
+
+    def watched(tx, auth, profiles, day, path, resumed):
+        for rows in (tx, auth):
+            plan = rows.where(F.col("arrival_day") == F.lit(day))._jdf.queryExecution().executedPlan().toString()
+            assert "PartitionFilters: [isnotnull(arrival_day" in plan
+        run(tx, auth, profiles, day, path, resumed)
+
+    monkeypatch.setattr(nightly, "nightly_run", watched)
+    got = jobs.nightly_alert_runs(spark, str(tmp_path), stored)
+    text = lambda rows: Counter(str(tuple(r)) for r in rows.select(*ALERT_COLUMNS, "run_date").collect())
+    assert text(got) == text(spark.read.parquet(plain)) and got.count() > 8
