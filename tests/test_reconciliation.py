@@ -1,9 +1,9 @@
 """Stored alerts against those that the rules raise (all rows are made up for the test)."""
 
-from riskflow.plans import jobs
+from riskflow.plans import detectors, jobs
 from riskflow.schemas import ALERT_SCHEMA, PROFILE_CHANGELOG_SCHEMA
 from riskflow.sources import tables
-from tests.builders import T0, Events
+from tests.builders import T0, Events, profiles
 
 
 def test_copies_are_left_out_once_for_all_rules(spark, tmp_path):
@@ -20,3 +20,15 @@ def test_copies_are_left_out_once_for_all_rules(spark, tmp_path):
     }
     # only the stored alerts are still to be told from their copies: the rules read saved records
     assert found._jdf.queryExecution().analyzed().toString().count("Deduplicate") == 1
+    # and the rules on single amounts look only at the large payments
+    assert any("/large_payments/" in file for file in found.inputFiles())
+
+
+def test_stored_large_payments_give_the_same_alerts(spark):
+    events = Events()
+    for n, amount in enumerate([None, float("nan"), -90000.0, 0.0, 4999.99, 5000.0, 50000.0, 50000.01, float("inf")]):
+        events.pay("ana", 3000 + n, amount).pay("ana", 3000 + n, amount).pay(None, n, amount)
+    events.auth_event("ana", 1000).auth_event("ana", 2000, "password_change").auth_event(None, 0, "password_change")
+    (tx, auth), known = events.frames(spark), profiles(spark, ["ana"])
+    want, got = (sorted(map(str, detectors.all_alerts(tx, auth, known, large=large).collect())) for large in (None, detectors.large_payments(tx)))
+    assert got == want and sum("ACCOUNT_TAKEOVER" in row for row in got) == 8 and sum("HIGH_VALUE" in row for row in got) == 6
